@@ -54,3 +54,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(spark) + "/urnestat/rdd")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used before iterative work (statistics fitted in several passes, model fits) so that
+    the cleaning lineage runs once and a lost executor recomputes from the checkpoint
+    rather than from the raw tables.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
