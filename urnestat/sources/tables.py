@@ -19,6 +19,16 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
+    def stream_path(self, name: str) -> str:
+        """Path usable by a file stream source: the table's folder, or a glob matching the
+        table when it is stored as a single file."""
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(p) and fs.getFileStatus(p).isFile():
+            return f"{self.root}/{name}.parq[u]et"
+        return self.path(name)
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
