@@ -13,7 +13,8 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("urnestat-tests", master="local[8]", shuffle_partitions=8)
+    session = build_session("urnestat-tests", master="local[8]", shuffle_partitions=8,
+                            driver_memory="8g")
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         path = tempfile.mkdtemp(prefix="urnestat-test-ckpt-")

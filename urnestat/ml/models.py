@@ -93,7 +93,7 @@ def fit_predict(name: str, train: DataFrame, test: DataFrame, features: list[str
         tr = indexer.transform(train).withColumn("features", vec).select("_y", "features")
         tr = tr.persist(StorageLevel.MEMORY_AND_DISK)
         te = test.withColumn("features", vec)
-        est = OneVsRest(classifier=LinearSVC(regParam=1.0 / (C * max(n, 1)), maxIter=100,
+        est = OneVsRest(classifier=LinearSVC(regParam=1.0 / (C * max(n, 1)), maxIter=50,
                                              tol=1e-4, standardization=False),
                         labelCol="_y", featuresCol="features", parallelism=4)
         model = est.fit(tr)

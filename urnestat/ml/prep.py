@@ -85,6 +85,7 @@ class Prepared:
     test: DataFrame
     train_z: DataFrame
     test_z: DataFrame
+    scaler: PopulationScaler
 
 
 def prepare(dataset: DataFrame, features: list[str] = FEATURES, train_year: int = 2017,
@@ -94,7 +95,7 @@ def prepare(dataset: DataFrame, features: list[str] = FEATURES, train_year: int
     train, test = imputer.transform(train_raw), imputer.transform(test_raw)
     scaler = PopulationScaler.fit(train, features)
     return Prepared(features, imputer.usable(), train, test,
-                    scaler.transform(train), scaler.transform(test))
+                    scaler.transform(train), scaler.transform(test), scaler)
 
 
 def correlations(train: DataFrame, features: list[str] = FEATURES) -> DataFrame:

@@ -8,6 +8,8 @@ memoises predictions so that a job asking for several results fits each model on
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from urnestat.plans.dataset import Inputs
 from urnestat.session import materialize
 
 N_FOLDS = 5
+# Model fits submitted at the same time (each is a chain of small jobs).
+PARALLEL_FITS = 4
 SEED = 42
 
 
@@ -40,39 +44,60 @@ class ModelSuite:
     def predictions(self, name: str) -> DataFrame:
         """Test-year predictions: code_geo, annee, actual, predicted (+ p_predicted)."""
         if name not in self._pred:
+            self.fit_all([name])
+        return self._pred[name]
+
+    def fit_all(self, names: list[str] = MODELS) -> None:
+        """Fit the missing models concurrently: each fit is a sequence of small Spark
+        jobs, so running them side by side keeps the executors busy."""
+        todo = [n for n in names if n not in self._pred]
+
+        def run(name):
             train, test = self.inputs(name)
             pred, model = fit_predict(name, train, test, self.features, LABEL, IDS)
-            pred = materialize(pred.withColumnRenamed(LABEL, "actual"))
-            self._pred[name], self._fitted[name] = pred, model
-        return self._pred[name]
+            return name, materialize(pred.withColumnRenamed(LABEL, "actual")), model
+
+        with ThreadPoolExecutor(max_workers=max(1, min(PARALLEL_FITS, len(todo)))) as pool:
+            for name, pred, model in pool.map(run, todo):
+                self._pred[name], self._fitted[name] = pred, model
 
     def fitted(self, name: str):
         self.predictions(name)
         return self._fitted[name]
 
     def folds(self) -> DataFrame:
-        """Training rows (scaled and unscaled share the row order) with their fold."""
+        """Unscaled training rows with their fold."""
         return stratified_folds(self.prep.train, LABEL, N_FOLDS, SEED)
 
-    def cross_validation(self) -> DataFrame:
+    def cross_validation(self, models: list[str] = MODELS) -> DataFrame:
+        """Accuracy of every model on every fold, fitted on the four other folds.
+
+        Preprocessing stays fitted once on all training rows; the scaled models see the
+        fold-tagged rows through the same fitted scaler. The (model, fold) fits run
+        concurrently.
+        """
         if self._cv is None:
-            folds = materialize(self.folds().select("code_geo", LABEL, *self.features, "fold"))
-            key = ["code_geo", LABEL, *self.features]
-            rows = []
-            for name in MODELS:
-                base = self.prep.train_z if name in SCALED else self.prep.train
-                data = base.join(folds.select(*key, "fold"), key).withColumn("annee", F.lit(0))
-                for f in range(N_FOLDS):
-                    tr = data.where(F.col("fold") != f)
-                    te = data.where(F.col("fold") == f)
-                    pred, _ = fit_predict(name, tr, te, self.features, LABEL, IDS)
-                    acc = pred.agg(F.avg((F.col(LABEL) == F.col("predicted")).cast("double"))).first()[0]
-                    rows.append((name, f, float(acc) if acc is not None else None))
+            folds = materialize(self.folds())
+            keep = IDS + ["fold"]
+            scaled = materialize(self.prep.scaler.transform(folds, keep))
+            tasks = [(m, f) for m in models for f in range(N_FOLDS)]
+
+            def run(task):
+                name, f = task
+                data = scaled if name in SCALED else folds
+                tr, te = data.where(F.col("fold") != f), data.where(F.col("fold") == f)
+                pred, _ = fit_predict(name, tr, te, self.features, LABEL, IDS)
+                acc = pred.agg(F.avg((F.col(LABEL) == F.col("predicted")).cast("double"))).first()[0]
+                return name, f, None if acc is None else float(acc)
+
+            with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+                rows = list(pool.map(run, tasks))
             spark = self.prep.train.sparkSession
             self._cv = spark.createDataFrame(rows, "model string, fold int, accuracy double")
         return self._cv
 
     def out_of_time(self, models: list[str] = MODELS) -> DataFrame:
+        self.fit_all(models)
         parts = [metrics.scores(self.predictions(m)).select(F.lit(m).alias("model"), "*")
                  for m in models]
         out = parts[0]

@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "urnestat", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are written for.
 
     AQE stays on so that join strategies, skewed partitions and partition counts are
@@ -24,6 +25,8 @@ def build_session(app_name: str = "urnestat", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false"))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
