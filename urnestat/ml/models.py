@@ -74,6 +74,14 @@ def rff_columns(features: list[str], gamma: float, components: int = RFF_COMPONE
     return array_to_vector(F.array(*cols))
 
 
+def _one_vs_rest(binary, labels: list[str]):
+    """One-vs-rest over a binary learner; with exactly two labels the two one-vs-rest
+    members mirror each other, so the binary learner is fitted once instead."""
+    if len(labels) <= 2:
+        return binary
+    return OneVsRest(classifier=binary, labelCol="_y", featuresCol="features", parallelism=4)
+
+
 def fit_predict(name: str, train: DataFrame, test: DataFrame, features: list[str], label: str,
                 ids: list[str]) -> tuple[DataFrame, object]:
     """Fit one model on ``train`` and predict ``test``.
@@ -93,10 +101,9 @@ def fit_predict(name: str, train: DataFrame, test: DataFrame, features: list[str
         tr = indexer.transform(train).withColumn("features", vec).select("_y", "features")
         tr = tr.persist(StorageLevel.MEMORY_AND_DISK)
         te = test.withColumn("features", vec)
-        est = OneVsRest(classifier=LinearSVC(regParam=1.0 / (C * max(n, 1)), maxIter=50,
-                                             tol=1e-4, standardization=False),
-                        labelCol="_y", featuresCol="features", parallelism=4)
-        model = est.fit(tr)
+        svc = LinearSVC(regParam=1.0 / (C * max(n, 1)), maxIter=50, tol=1e-4,
+                        standardization=False, labelCol="_y", featuresCol="features")
+        model = _one_vs_rest(svc, labels).fit(tr)
     else:
         assembler = VectorAssembler(inputCols=features, outputCol="features")
         tr = assembler.transform(indexer.transform(train))
@@ -108,8 +115,8 @@ def fit_predict(name: str, train: DataFrame, test: DataFrame, features: list[str
                                      regParam=1.0 / (C * max(n, 1)), elasticNetParam=0.0,
                                      standardization=False, maxIter=1000, tol=1e-10)
         elif name == "boosted_trees":
-            est = OneVsRest(classifier=GBTClassifier(**BOOSTING), labelCol="_y",
-                            featuresCol="features", parallelism=4)
+            est = _one_vs_rest(GBTClassifier(labelCol="_y", featuresCol="features", **BOOSTING),
+                               labels)
         else:
             raise ValueError(f"unknown model {name}")
         model = est.fit(tr)
@@ -128,7 +135,8 @@ def importances(name: str, model, features: list[str]) -> list[tuple[str, float]
     if name == "random_forest":
         vals = np.asarray(model.featureImportances.toArray())
     elif name == "boosted_trees":
-        vals = np.mean([m.featureImportances.toArray() for m in model.models], axis=0)
+        members = model.models if hasattr(model, "models") else [model]
+        vals = np.mean([m.featureImportances.toArray() for m in members], axis=0)
     else:
         raise ValueError(f"{name} has no impurity importances")
     total = vals.sum()

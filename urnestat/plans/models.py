@@ -8,7 +8,7 @@ memoises predictions so that a job asking for several results fits each model on
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +22,9 @@ from urnestat.session import materialize
 
 N_FOLDS = 5
 # Model fits submitted at the same time (each is a chain of small jobs).
-PARALLEL_FITS = 4
+PARALLEL_FITS = 8
+# Submission order: the longest fits start first.
+SLOWEST_FIRST = ["boosted_trees", "rbf_svm", "knn", "random_forest", "logistic"]
 SEED = 42
 
 
@@ -33,71 +35,75 @@ class ModelSuite:
         p.train, p.test = materialize(p.train), materialize(p.test)
         p.train_z, p.test_z = materialize(p.train_z), materialize(p.test_z)
         self.features = p.usable
-        self._pred: dict[str, DataFrame] = {}
-        self._fitted: dict[str, object] = {}
-        self._cv: DataFrame | None = None
+        self._pool = ThreadPoolExecutor(max_workers=PARALLEL_FITS)
+        self._pred: dict[str, Future] = {}
+        self._cv: dict[tuple[str, int], Future] = {}
+        self._folds: tuple[DataFrame, DataFrame] | None = None
 
     def inputs(self, name: str) -> tuple[DataFrame, DataFrame]:
         p = self.prep
         return (p.train_z, p.test_z) if name in SCALED else (p.train, p.test)
 
-    def predictions(self, name: str) -> DataFrame:
-        """Test-year predictions: code_geo, annee, actual, predicted (+ p_predicted)."""
-        if name not in self._pred:
-            self.fit_all([name])
-        return self._pred[name]
+    # Fits are submitted to one pool, slowest models first: each fit is a chain of small
+    # Spark jobs, so concurrent fits keep the executors busy.
 
-    def fit_all(self, names: list[str] = MODELS) -> None:
-        """Fit the missing models concurrently: each fit is a sequence of small Spark
-        jobs, so running them side by side keeps the executors busy."""
-        todo = [n for n in names if n not in self._pred]
+    def _fit_test_year(self, name: str):
+        train, test = self.inputs(name)
+        pred, model = fit_predict(name, train, test, self.features, LABEL, IDS)
+        return materialize(pred.withColumnRenamed(LABEL, "actual")), model
 
-        def run(name):
-            train, test = self.inputs(name)
-            pred, model = fit_predict(name, train, test, self.features, LABEL, IDS)
-            return name, materialize(pred.withColumnRenamed(LABEL, "actual")), model
+    def submit_predictions(self, names: list[str] = MODELS) -> list[Future]:
+        for name in sorted(names, key=SLOWEST_FIRST.index):
+            if name not in self._pred:
+                self._pred[name] = self._pool.submit(self._fit_test_year, name)
+        return [self._pred[n] for n in names]
 
-        with ThreadPoolExecutor(max_workers=max(1, min(PARALLEL_FITS, len(todo)))) as pool:
-            for name, pred, model in pool.map(run, todo):
-                self._pred[name], self._fitted[name] = pred, model
+    def predictions(self, name: str) -> DataFrame:
+        """Test-year predictions: code_geo, annee, actual, predicted (+ p_predicted)."""
+        return self.submit_predictions([name])[0].result()[0]
 
     def fitted(self, name: str):
-        self.predictions(name)
-        return self._fitted[name]
+        return self.submit_predictions([name])[0].result()[1]
 
     def folds(self) -> DataFrame:
         """Unscaled training rows with their fold."""
         return stratified_folds(self.prep.train, LABEL, N_FOLDS, SEED)
 
-    def cross_validation(self, models: list[str] = MODELS) -> DataFrame:
-        """Accuracy of every model on every fold, fitted on the four other folds.
-
-        Preprocessing stays fitted once on all training rows; the scaled models see the
-        fold-tagged rows through the same fitted scaler. The (model, fold) fits run
-        concurrently.
-        """
-        if self._cv is None:
+    def _fold_data(self) -> tuple[DataFrame, DataFrame]:
+        """Fold-tagged training rows, unscaled and scaled with the scaler fitted once on
+        all training rows."""
+        if self._folds is None:
             folds = materialize(self.folds())
-            keep = IDS + ["fold"]
-            scaled = materialize(self.prep.scaler.transform(folds, keep))
-            tasks = [(m, f) for m in models for f in range(N_FOLDS)]
-
-            def run(task):
-                name, f = task
-                data = scaled if name in SCALED else folds
-                tr, te = data.where(F.col("fold") != f), data.where(F.col("fold") == f)
-                pred, _ = fit_predict(name, tr, te, self.features, LABEL, IDS)
-                acc = pred.agg(F.avg((F.col(LABEL) == F.col("predicted")).cast("double"))).first()[0]
-                return name, f, None if acc is None else float(acc)
-
-            with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-                rows = list(pool.map(run, tasks))
-            spark = self.prep.train.sparkSession
-            self._cv = spark.createDataFrame(rows, "model string, fold int, accuracy double")
-        return self._cv
+            scaled = materialize(self.prep.scaler.transform(folds, IDS + ["fold"]))
+            self._folds = (folds, scaled)
+        return self._folds
+
+    def _fit_fold(self, name: str, fold: int) -> float | None:
+        folds, scaled = self._fold_data()
+        data = scaled if name in SCALED else folds
+        tr, te = data.where(F.col("fold") != fold), data.where(F.col("fold") == fold)
+        pred, _ = fit_predict(name, tr, te, self.features, LABEL, IDS)
+        acc = pred.agg(F.avg((F.col(LABEL) == F.col("predicted")).cast("double"))).first()[0]
+        return None if acc is None else float(acc)
+
+    def submit_cross_validation(self, models: list[str] = MODELS) -> list[Future]:
+        self._fold_data()
+        for name in sorted(models, key=SLOWEST_FIRST.index):
+            for f in range(N_FOLDS):
+                if (name, f) not in self._cv:
+                    self._cv[(name, f)] = self._pool.submit(self._fit_fold, name, f)
+        return [self._cv[(m, f)] for m in models for f in range(N_FOLDS)]
+
+    def cross_validation(self, models: list[str] = MODELS) -> DataFrame:
+        """Accuracy of every model on every fold, fitted on the four other folds."""
+        futures = self.submit_cross_validation(models)
+        rows = [(m, f, fut.result()) for (m, f), fut in
+                zip([(m, f) for m in models for f in range(N_FOLDS)], futures)]
+        spark = self.prep.train.sparkSession
+        return spark.createDataFrame(rows, "model string, fold int, accuracy double")
 
     def out_of_time(self, models: list[str] = MODELS) -> DataFrame:
-        self.fit_all(models)
+        self.submit_predictions(models)
         parts = [metrics.scores(self.predictions(m)).select(F.lit(m).alias("model"), "*")
                  for m in models]
         out = parts[0]
@@ -106,6 +112,8 @@ class ModelSuite:
         return out
 
     def leaderboard(self) -> DataFrame:
+        self.submit_cross_validation()
+        self.submit_predictions()
         cv = self.cross_validation().groupBy("model").agg(
             F.avg("accuracy").alias("cv_mean"), F.stddev_pop("accuracy").alias("cv_std"))
         test = self.out_of_time().select("model", F.col("accuracy").alias("test_accuracy"),
