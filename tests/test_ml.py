@@ -98,3 +98,21 @@ def test_models_beat_majority_on_separable_data(spark, model):
     pred, _ = fit_predict(model, train, test, ["a", "b"], "y", ["code_geo", "annee", "y"])
     acc = pred.agg(F.avg((F.col("y") == F.col("predicted")).cast("double"))).first()[0]
     assert acc > 0.5
+
+
+def test_approximate_knn_agrees_with_exact(spark):
+    rng = np.random.RandomState(5)
+    centres = rng.normal(0, 4, size=(6, 4))
+    def rows(n, prefix):
+        out = []
+        for i in range(n):
+            c = i % 6
+            out.append((f"{prefix}{i:05d}", "ABC"[c % 3], *(centres[c] + rng.normal(size=4)).tolist()))
+        return out
+    schema = "code_geo string, y string, a double, b double, c double, d double"
+    tr = spark.createDataFrame(rows(1500, "t"), schema)
+    te = spark.createDataFrame(rows(300, "q"), schema).drop("y")
+    exact = {r.code_geo: r.predicted for r in knn_predict(tr, te, list("abcd"), "y").collect()}
+    approx = {r.code_geo: r.predicted for r in knn_predict(tr, te, list("abcd"), "y", approximate=True).collect()}
+    same = sum(exact[k] == approx[k] for k in exact) / len(exact)
+    assert len(approx) == 300 and same >= 0.95

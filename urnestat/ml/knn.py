@@ -13,19 +13,23 @@ Exact search without comparing every test row with every training row:
    (distance, training id, label), then a vote: most frequent label, ties to the label
    first in code-point order.
 
-The approximate variant probes only the cells nearest to q until ``probe_rows``
-candidates are reached (an inverted-file search), trading exactness for a bounded
-candidate set per test row.
+The approximate variant probes only the nearest share of cells (at least enough for k
+rows), an inverted-file search that bounds the candidates per test row.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 K = 7
-N_PIVOTS = 16
 EPS = 1e-9
+# Cells (pivots) grow with the square root of the training rows, within these bounds.
+MIN_PIVOTS, MAX_PIVOTS = 8, 1024
+# Share of the cells, nearest first, that the approximate search probes.
+PROBE_SHARE = 0.25
 
 
 def _vector(features: list[str]) -> Column:
@@ -42,11 +46,14 @@ def _pivot_distances(v: Column, pivots: list[list[float]]) -> Column:
 
 
 def knn_predict(train: DataFrame, test: DataFrame, features: list[str], label: str,
-                id_col: str = "code_geo", k: int = K, n_pivots: int = N_PIVOTS,
-                approximate: bool = False, probe_rows: int = 64, seed: int = 42) -> DataFrame:
+                id_col: str = "code_geo", k: int = K, n_pivots: int | None = None,
+                approximate: bool = False, probe_share: float = PROBE_SHARE,
+                seed: int = 42) -> DataFrame:
     """Predicted label for every test row: ``test`` columns plus ``predicted``."""
     tr = train.select(F.col(id_col).alias("_tid"), F.col(label).alias("_tlabel"),
                       _vector(features).alias("_tv"))
+    if n_pivots is None:
+        n_pivots = int(min(MAX_PIVOTS, max(MIN_PIVOTS, math.isqrt(tr.count()))))
     order = F.xxhash64(F.lit(seed), "_tid", "_tlabel", "_tv")
     pivots = [list(r["_tv"]) for r in
               tr.orderBy(order, "_tid", "_tlabel").limit(n_pivots).select("_tv").collect()]
@@ -69,11 +76,13 @@ def knn_predict(train: DataFrame, test: DataFrame, features: list[str], label: s
                       for c in sorted(cells)])
     te = te.withColumn("_cells", stats)
     if approximate:
+        probe_cells = max(1, math.ceil(probe_share * len(cells)))
         near = F.array_sort(F.transform("_cells", lambda s: F.struct(
             s.getField("d").alias("d"), s.getField("cell").alias("cell"), s.getField("n").alias("n"))))
         taken = F.aggregate(near, F.struct(F.lit(0).cast("long").alias("cnt"),
                                            F.array().cast("array<int>").alias("cells")),
-                            lambda acc, s: F.when(acc.getField("cnt") < probe_rows, F.struct(
+                            lambda acc, s: F.when((acc.getField("cnt") < k)
+                                                  | (F.size(acc.getField("cells")) < probe_cells), F.struct(
                                 (acc.getField("cnt") + s.getField("n")).alias("cnt"),
                                 F.array_append(acc.getField("cells"), s.getField("cell")).alias("cells")
                             )).otherwise(acc))

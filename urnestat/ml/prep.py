@@ -88,9 +88,11 @@ class Prepared:
     scaler: PopulationScaler
 
 
-def prepare(dataset: DataFrame, features: list[str] = FEATURES, train_year: int = 2017,
+def prepare(rows: DataFrame, features: list[str] = FEATURES, train_year: int = 2017,
             test_year: int = 2022) -> Prepared:
-    train_raw, test_raw = split(model_rows(dataset), train_year, test_year)
+    """Fit the imputer and scaler on the training year of ``rows`` (model rows, i.e.
+    already de-duplicated) and derive the four views as projections."""
+    train_raw, test_raw = split(rows, train_year, test_year)
     imputer = MeanImputer.fit(train_raw, features)
     train, test = imputer.transform(train_raw), imputer.transform(test_raw)
     scaler = PopulationScaler.fit(train, features)

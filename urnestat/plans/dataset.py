@@ -125,10 +125,12 @@ def imputation_medians(joined: DataFrame, approximate: bool = False) -> DataFram
         m = F.percentile_approx(v, 0.5, APPROX_ACCURACY) if approximate else F.median(v)
         aggs += [F.count(v).alias(f"{c}__n"), m.alias(f"{c}__m"),
                  F.count(F.when(v.isNull(), F.lit(1))).alias(f"{c}__f")]
+    # A year without values has no median, so none of its null cells is filled.
     g = joined.groupBy("annee").agg(*aggs)
     rows = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"{c}__n").alias("n_values"),
                               F.col(f"{c}__m").cast("double").alias("median"),
-                              F.col(f"{c}__f").alias("n_filled")) for c in IMPUTED])
+                              F.when(F.col(f"{c}__n") > 0, F.col(f"{c}__f")).otherwise(F.lit(0))
+                              .cast("bigint").alias("n_filled")) for c in IMPUTED])
     return g.select("annee", F.inline(rows))
 
 

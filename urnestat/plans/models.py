@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from urnestat.ml import metrics
 from urnestat.ml.folds import stratified_folds
 from urnestat.ml.models import MODELS, SCALED, fit_predict, importances
-from urnestat.ml.prep import FEATURES, IDS, LABEL, LEAK_FREE_FEATURES, Prepared, correlations, prepare
+from urnestat.ml.prep import (FEATURES, IDS, LABEL, LEAK_FREE_FEATURES, Prepared, correlations,
+                               model_rows, prepare, split)
 from urnestat.plans.dataset import Inputs
 from urnestat.session import materialize
 
@@ -30,11 +31,8 @@ SEED = 42
 
 class ModelSuite:
     def __init__(self, dataset: DataFrame, features: list[str] = FEATURES):
-        self.prep: Prepared = prepare(dataset, features)
-        p = self.prep
-        p.train, p.test = materialize(p.train), materialize(p.test)
-        p.train_z, p.test_z = materialize(p.train_z), materialize(p.test_z)
-        self.features = p.usable
+        self.prep: Prepared = prepare(materialize(model_rows(dataset)), features)
+        self.features = self.prep.usable
         self._pool = ThreadPoolExecutor(max_workers=PARALLEL_FITS)
         self._pred: dict[str, Future] = {}
         self._cv: dict[tuple[str, int], Future] = {}
@@ -163,11 +161,16 @@ def label_index(train: DataFrame, test: DataFrame, label: str = LABEL) -> DataFr
 # --- jobs ---------------------------------------------------------------------------------
 
 def _dataset(spark: SparkSession, root: str) -> DataFrame:
-    return materialize(Inputs(spark, root).dataset())
+    return Inputs(spark, root).dataset()
+
+
+def _model_rows(spark: SparkSession, root: str) -> DataFrame:
+    """De-duplicated model rows, written once to the checkpoint folder."""
+    return materialize(model_rows(_dataset(spark, root)))
 
 
 def _prepared(spark: SparkSession, root: str, features: list[str] = FEATURES) -> Prepared:
-    return prepare(_dataset(spark, root), features)
+    return prepare(_model_rows(spark, root), features)
 
 
 def impute_training_means_job(spark: SparkSession, root: str) -> DataFrame:
@@ -181,7 +184,6 @@ def standardized_features_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_correlations_job(spark: SparkSession, root: str) -> DataFrame:
-    from urnestat.ml.prep import model_rows, split
     train, _ = split(model_rows(_dataset(spark, root)))
     return correlations(train)
 

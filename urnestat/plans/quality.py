@@ -9,6 +9,7 @@ from urnestat.functions.codes import pad_code
 from urnestat.functions.text import remove_ws
 from urnestat.operators import profile
 from urnestat.plans.dataset import Inputs
+from urnestat.session import materialize
 from urnestat.sources.tables import Tables
 
 
@@ -31,7 +32,7 @@ def commune_key_crosswalk_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def column_profile_job(spark: SparkSession, root: str) -> DataFrame:
-    return profile.column_profile(Inputs(spark, root).dataset(), "annee")
+    return profile.column_profile(materialize(Inputs(spark, root).dataset()), "annee")
 
 
 def approx_column_quartiles_job(spark: SparkSession, root: str) -> DataFrame:
