@@ -1,10 +1,11 @@
 """Commune feature table per election: turnout, top five, bloc shares and winner.
 
-Plan shape (one commune key throughout): lines -> per-commune totals; named blocks ->
-votes per (commune, folded name) -> one ``row_number`` window -> one conditional
-aggregate that builds both the top-five columns and the four bloc sums. The window and
-the aggregate share the commune partitioning, so the pivot adds no shuffle, and votes
-are pre-aggregated per candidate before any commune-wide step.
+Plan shape (one commune key throughout): distinct lines -> items (a totals item per line
+and one item per named candidate) -> one aggregate per (commune, year, item) -> one
+``row_number`` window -> one conditional aggregate that builds the totals, the top-five
+columns and the four bloc sums. The window and the last aggregate share the commune
+partitioning, so the pivot adds no shuffle, the lines are read and de-duplicated once,
+and votes are pre-aggregated per candidate before any commune-wide step.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from urnestat.functions.codes import padded_commune
 from urnestat.functions.labels import BLOCS, argmax_label
 from urnestat.functions.numbers import rate
 from urnestat.functions.text import fold_name
-from urnestat.plans.ballots import attach_party, lines, named_blocks, party_lookup
+from urnestat.functions.labels import UNKNOWN
+from urnestat.operators.joins import bounded_broadcast
+from urnestat.plans.ballots import lines, party_lookup
 from urnestat.sources.files import write_table
 from urnestat.sources.tables import Tables
 
@@ -36,49 +39,64 @@ def election_lines(sheets: DataFrame, department: str = "59",
     return lines(sheets, years=years, department=department)
 
 
-def commune_totals(ls: DataFrame) -> DataFrame:
-    return (ls.groupBy("code_geo", "annee")
-            .agg(*[F.sum(c).cast("bigint").alias(c)
-                   for c in ("inscrits", "abstentions", "votants", "exprimes")],
-                 F.min(padded_commune(F.col("code_commune"))).alias("code_commune"),
-                 F.min("libelle_commune").alias("libelle_commune")))
+LINE_COUNTS = ["inscrits", "abstentions", "votants", "exprimes"]
+
+
+def commune_items(ls: DataFrame, lookup: DataFrame) -> DataFrame:
+    """One aggregated row per (commune, year, item): a totals item (line counts summed,
+    code and label kept) and one item per folded candidate name (votes summed, bloc).
+
+    Every line emits its totals item plus one item per named block, so a single
+    aggregate (partial before its shuffle) serves both the commune totals and the
+    candidate votes, and the lines are scanned and de-duplicated once.
+    """
+    named = F.filter("candidats", lambda c: c.getField("nom").isNotNull())
+    total = F.struct(F.lit(True).alias("_total"), F.lit(None).cast("string").alias("nom"),
+                     F.lit(None).cast("long").alias("voix"))
+    cands = F.transform(named, lambda c: F.struct(F.lit(False).alias("_total"), c.getField("nom").alias("nom"),
+                                                  F.coalesce(c.getField("voix"), F.lit(0).cast("long")).alias("voix")))
+    items = ls.select("code_geo", "annee", padded_commune(F.col("code_commune")).alias("code_commune"),
+                      "libelle_commune", *LINE_COUNTS,
+                      F.inline(F.concat(F.array(total), cands)))
+    items = items.withColumn("nom_key", fold_name(F.col("nom")))
+    on_total = lambda c: F.when(F.col("_total"), F.col(c))
+    g = items.groupBy("code_geo", "annee", "_total", "nom_key").agg(
+        *[F.sum(on_total(c)).cast("bigint").alias(c) for c in LINE_COUNTS],
+        F.min(on_total("code_commune")).alias("code_commune"),
+        F.min(on_total("libelle_commune")).alias("libelle_commune"),
+        F.sum("voix").cast("bigint").alias("voix"))
+    g = g.join(bounded_broadcast(lookup.select("nom_key", "bloc")), "nom_key", "left")
+    return g.withColumn("bloc", F.when(~F.col("_total"), F.coalesce("bloc", F.lit(UNKNOWN))))
+
+
+def ranked_items(items: DataFrame) -> DataFrame:
+    """Candidate rank per commune-year (votes descending, then folded name); the totals
+    item sorts first and gets rank 0. The window shares the commune partitioning with
+    every later per-commune step."""
+    w = Window.partitionBy("code_geo", "annee").orderBy(
+        F.col("_total").desc(), F.col("voix").desc(), F.col("nom_key"))
+    return items.withColumn("rang", (F.row_number().over(w) - 1).cast("int"))
 
 
-def ranked_candidates(ls: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Votes per commune-year and folded name, with bloc and a tie-free rank."""
-    items = (named_blocks(ls, ["code_geo", "annee"])
-             .withColumn("nom_key", fold_name(F.col("nom"))))
-    votes = (items.groupBy("code_geo", "annee", "nom_key")
-             .agg(F.sum(F.coalesce(F.col("voix"), F.lit(0))).cast("bigint").alias("voix")))
-    votes = attach_party(votes, lookup)
-    w = Window.partitionBy("code_geo", "annee").orderBy(F.col("voix").desc(), F.col("nom_key"))
-    return votes.withColumn("rang", F.row_number().over(w))
-
-
-def _fused_pivot(ranked: DataFrame) -> DataFrame:
+def commune_election_features(sheets: DataFrame, parties: DataFrame, blocs: DataFrame,
+                              department: str = "59",
+                              years: list[int] = FEATURE_YEARS) -> DataFrame:
+    ls = election_lines(sheets, department, years)
+    ranked = ranked_items(commune_items(ls, party_lookup(parties, blocs)))
     top = []
     for i in range(1, TOP_K + 1):
         at = F.col("rang") == i
-        top += [F.max(F.when(at, F.col("nom_key"))).alias(f"_nom{i}"),
+        top += [F.max(F.when(at, F.col("nom_key"))).alias(f"nom_cand{i}"),
                 F.max(F.when(at, F.col("voix"))).alias(f"_voix{i}"),
                 F.max(F.when(at, F.col("bloc"))).alias(f"bloc_cand{i}")]
-    blocs = [F.sum(F.when(F.col("bloc") == b, F.col("voix"))).alias(f"_voix_{b}") for b in BLOCS]
-    return ranked.groupBy("code_geo", "annee").agg(*top, *blocs)
-
-
-def commune_election_features(sheets: DataFrame, parties: DataFrame, blocs: DataFrame,
-                              department: str = "59",
-                              years: list[int] = FEATURE_YEARS) -> DataFrame:
-    ls = election_lines(sheets, department, years)
-    totals = commune_totals(ls)
-    pivot = _fused_pivot(ranked_candidates(ls, party_lookup(parties, blocs)))
-    df = totals.join(pivot, ["code_geo", "annee"], "left")
+    per_bloc = [F.sum(F.when(F.col("bloc") == b, F.col("voix"))).alias(f"_voix_{b}") for b in BLOCS]
+    totals = [F.max(F.when(F.col("_total"), F.col(c))).alias(c)
+              for c in LINE_COUNTS + ["code_commune", "libelle_commune"]]
+    df = ranked.groupBy("code_geo", "annee").agg(*totals, *top, *per_bloc)
     exp = F.col("exprimes")
-    shares = {b: rate(F.coalesce(F.col(f"_voix_{b}"), F.lit(0)), exp) for b in BLOCS}
-    df = df.withColumns({f"pct_{b}": shares[b] for b in BLOCS})
+    df = df.withColumns({f"pct_{b}": rate(F.coalesce(F.col(f"_voix_{b}"), F.lit(0)), exp) for b in BLOCS})
     df = df.withColumns({
         "pct_abstention": rate(F.col("abstentions"), F.col("inscrits")),
-        **{f"nom_cand{i}": F.col(f"_nom{i}") for i in range(1, TOP_K + 1)},
         **{f"pct_cand{i}": rate(F.col(f"_voix{i}"), exp) for i in range(1, TOP_K + 1)},
         "bloc_vainqueur": argmax_label({b: F.col(f"pct_{b}") for b in BLOCS}),
     })
@@ -88,26 +106,24 @@ def commune_election_features(sheets: DataFrame, parties: DataFrame, blocs: Data
 def candidate_top5(sheets: DataFrame, parties: DataFrame, blocs: DataFrame,
                    department: str = "59", years: list[int] = FEATURE_YEARS) -> DataFrame:
     ls = election_lines(sheets, department, years)
-    totals = ls.groupBy("code_geo", "annee").agg(F.sum("exprimes").alias("exprimes"))
-    ranked = ranked_candidates(ls, party_lookup(parties, blocs)).where(F.col("rang") <= TOP_K)
-    return (ranked.join(totals, ["code_geo", "annee"], "left")
+    ranked = ranked_items(commune_items(ls, party_lookup(parties, blocs)))
+    w = Window.partitionBy("code_geo", "annee")
+    exp = F.max(F.when(F.col("_total"), F.col("exprimes"))).over(w)
+    return (ranked.withColumn("_exp", exp)
+            .where((F.col("rang") >= 1) & (F.col("rang") <= TOP_K))
             .select("code_geo", F.col("annee").cast("int").alias("annee"), "rang",
                     F.col("nom_key").alias("nom"), "voix",
-                    rate(F.col("voix"), F.col("exprimes")).alias("pct_voix_exp"), "bloc"))
+                    rate(F.col("voix"), F.col("_exp")).alias("pct_voix_exp"), "bloc"))
 
 
 def bloc_vote_shares(sheets: DataFrame, parties: DataFrame, blocs: DataFrame,
                      department: str = "59", years: list[int] = FEATURE_YEARS) -> DataFrame:
     """Votes and share per commune, year and each of the four blocs (0 when absent)."""
     ls = election_lines(sheets, department, years)
-    totals = ls.groupBy("code_geo", "annee").agg(F.sum("exprimes").alias("exprimes"))
-    votes = (named_blocks(ls, ["code_geo", "annee"])
-             .withColumn("nom_key", fold_name(F.col("nom"))))
-    votes = attach_party(votes, party_lookup(parties, blocs))
-    per_bloc = (votes.groupBy("code_geo", "annee")
-                .agg(*[F.sum(F.when(F.col("bloc") == b, F.coalesce(F.col("voix"), F.lit(0))))
-                       .alias(f"_v_{b}") for b in BLOCS]))
-    df = totals.join(per_bloc, ["code_geo", "annee"], "left")
+    items = commune_items(ls, party_lookup(parties, blocs))
+    df = items.groupBy("code_geo", "annee").agg(
+        F.max(F.when(F.col("_total"), F.col("exprimes"))).alias("exprimes"),
+        *[F.sum(F.when(F.col("bloc") == b, F.col("voix"))).alias(f"_v_{b}") for b in BLOCS])
     rows = F.array(*[F.struct(F.lit(b).alias("bloc"),
                               F.coalesce(F.col(f"_v_{b}"), F.lit(0)).cast("bigint").alias("voix"))
                      for b in BLOCS])
