@@ -24,6 +24,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from urnestat.session import materialize
+
 K = 7
 EPS = 1e-9
 # Cells (pivots) grow with the square root of the training rows, within these bounds.
@@ -41,8 +43,14 @@ def _dist2(a: Column, b: Column) -> Column:
     return F.aggregate(diffs, F.lit(0.0), lambda acc, v: acc + v)
 
 
-def _pivot_distances(v: Column, pivots: list[list[float]]) -> Column:
-    return F.array(*[F.sqrt(_dist2(v, F.array(*[F.lit(float(x)) for x in p]))) for p in pivots])
+def _pivot_distances(v: Column, pivots: Column) -> Column:
+    """Distances from ``v`` to every pivot (``pivots`` is one literal array of arrays), as
+    a higher-order function so the expression size does not grow with the pivots."""
+    return F.transform(pivots, lambda p: F.sqrt(_dist2(v, p)))
+
+
+def _literal(values, cast: str) -> Column:
+    return F.array(*[F.lit(x) for x in values]).cast(cast)
 
 
 def knn_predict(train: DataFrame, test: DataFrame, features: list[str], label: str,
@@ -55,28 +63,28 @@ def knn_predict(train: DataFrame, test: DataFrame, features: list[str], label: s
     if n_pivots is None:
         n_pivots = int(min(MAX_PIVOTS, max(MIN_PIVOTS, math.isqrt(tr.count()))))
     order = F.xxhash64(F.lit(seed), "_tid", "_tlabel", "_tv")
-    pivots = [list(r["_tv"]) for r in
-              tr.orderBy(order, "_tid", "_tlabel").limit(n_pivots).select("_tv").collect()]
-    if not pivots:
+    pivot_rows = [list(r["_tv"]) for r in
+                  tr.orderBy(order, "_tid", "_tlabel").limit(n_pivots).select("_tv").collect()]
+    if not pivot_rows:
         raise ValueError("no training rows")
+    pivots = F.array(*[_literal(p, "array<double>") for p in pivot_rows])
     tr = tr.withColumn("_pd", _pivot_distances(F.col("_tv"), pivots))
-    tr = (tr.withColumn("_dmin", F.array_min("_pd"))
-            .withColumn("_cell", F.array_position("_pd", F.col("_dmin")).cast("int"))
-            .drop("_pd"))
-    cells = {r["_cell"]: (r["r"], r["n"]) for r in
+    tr = materialize(tr.withColumn("_dmin", F.array_min("_pd"))
+                       .withColumn("_cell", F.array_position("_pd", F.col("_dmin")).cast("int"))
+                       .drop("_pd"))
+    stats = {r["_cell"]: (r["r"], r["n"]) for r in
              tr.groupBy("_cell").agg(F.max("_dmin").alias("r"), F.count(F.lit(1)).alias("n")).collect()}
+    n_cells = len(pivot_rows)
+    radius = _literal([float(stats.get(c, (0.0, 0))[0]) for c in range(1, n_cells + 1)], "array<double>")
+    sizes = _literal([int(stats.get(c, (0.0, 0))[1]) for c in range(1, n_cells + 1)], "array<bigint>")
 
     te = test.withColumn("_qv", _vector(features))
-    te = te.withColumn("_qkey", F.struct(*[F.col(c) for c in test.columns]))
-    dq = _pivot_distances(F.col("_qv"), pivots)
-    stats = F.array(*[F.struct(F.lit(c).alias("cell"),
-                               (dq[c - 1] - F.lit(cells[c][0])).alias("lo"),
-                               (dq[c - 1] + F.lit(cells[c][0])).alias("hi"),
-                               dq[c - 1].alias("d"), F.lit(cells[c][1]).alias("n"))
-                      for c in sorted(cells)])
-    te = te.withColumn("_cells", stats)
+    te = te.withColumn("_dq", _pivot_distances(F.col("_qv"), pivots))
+    te = te.withColumn("_cells", F.filter(F.transform("_dq", lambda d, i: F.struct(
+        (i + 1).alias("cell"), (d - radius[i]).alias("lo"), (d + radius[i]).alias("hi"),
+        d.alias("d"), sizes[i].alias("n"))), lambda s: s.getField("n") > 0))
     if approximate:
-        probe_cells = max(1, math.ceil(probe_share * len(cells)))
+        probe_cells = max(1, math.ceil(probe_share * len(stats)))
         near = F.array_sort(F.transform("_cells", lambda s: F.struct(
             s.getField("d").alias("d"), s.getField("cell").alias("cell"), s.getField("n").alias("n"))))
         taken = F.aggregate(near, F.struct(F.lit(0).cast("long").alias("cnt"),
@@ -98,6 +106,8 @@ def knn_predict(train: DataFrame, test: DataFrame, features: list[str], label: s
         te = te.withColumn("_ub", bound.getField("ub") * (1 + EPS) + EPS)
         te = te.withColumn("_probe", F.transform(
             F.filter("_cells", lambda s: s.getField("lo") <= F.col("_ub")), lambda s: s.getField("cell")))
+    # The checkpoint fixes each test row's id and cuts the plan before the pair join.
+    te = materialize(te.withColumn("_qkey", F.monotonically_increasing_id()))
     probes = te.select("_qkey", "_qv", F.explode("_probe").alias("_cell"))
     pairs = probes.join(tr.drop("_dmin"), "_cell")
     pairs = pairs.withColumn("_d2", _dist2(F.col("_qv"), F.col("_tv")))
@@ -107,4 +117,4 @@ def knn_predict(train: DataFrame, test: DataFrame, features: list[str], label: s
     winner = votes.groupBy("_qkey").agg(
         F.min(F.struct((-F.col("_votes")).alias("v"), F.col("_tlabel").alias("l"))).getField("l")
         .alias("predicted"))
-    return te.drop("_qv", "_cells", "_probe", "_ub").join(winner, "_qkey", "left").drop("_qkey")
+    return te.select(*test.columns, "_qkey").join(winner, "_qkey", "left").drop("_qkey")
