@@ -99,3 +99,24 @@ def test_votes_are_conserved(spark):
     top = features.commune_election_features(sheets, t.candidate_parties(), t.party_blocs())
     assert shares.count() == 4 * top.count()
     assert top.repartition(7).exceptAll(top).count() == 0
+
+
+def test_workbook_rows_become_ballot_lines(spark):
+    """Positional naming and block cutting on made-up sheet rows (2017 layout: titles on
+    row 3, 18 fixed columns, blocks of 7 cells)."""
+    fixed = ["59", "Nord", "7", "Ville", "100", "10", "10.0", "90", "90.0", "2", "2.0", "2.22",
+             "3", "3.0", "3.33", "85", "85.0", "94.44"]
+    block_a = ["1", "M", "Alpha", "Ann", "50", "50.0", "58.82"]
+    block_b = ["2", "F", None, None, None, None, None]
+    rows = [("f.xlsx", "Feuil1", 3, ["Code du département"] + [None] * 17),
+            ("f.xlsx", "Feuil1", 4, fixed + block_a + block_b + ["35", "x"]),
+            ("f.xlsx", "Feuil1", 5, [None] * 10)]
+    df = spark.createDataFrame(rows, "source_file string, sheet string, row_idx int, cells array<string>")
+    out = ballots.ballot_lines_from_rows(df, ballots.LAYOUTS[2017]).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r.code_commune, r.inscrits, r.pct_exp_vot, r.blancs, r.annee) == ("7", 100, 94.44, 2, 2017)
+    assert [(c.numero_panneau, c.nom, c.voix) for c in r.candidats] == [(1, "Alpha", 50), (2, None, None)]
+    long = ballots.clean_commune_ballots(ballots.ballot_sheets_from_rows(
+        df.withColumn("annee", F.lit(2017))))
+    assert [(x.nom, x.voix, x.code_geo) for x in long.collect()] == [("Alpha", 50, "59007")]

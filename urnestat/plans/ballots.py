@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from urnestat.functions.codes import ballot_code_geo, pad_code, padded_commune, strip_leading_zeros
 from urnestat.functions.labels import UNKNOWN
-from urnestat.functions.numbers import rate
+from urnestat.functions.numbers import parse_decimal, rate, truncate_to_long
 from urnestat.functions.text import fold_name, remove_ws
 from urnestat.operators.joins import bounded_broadcast
 from urnestat.operators.rows import drop_repeated_lines
@@ -24,6 +24,22 @@ COUNT_COLS = ["inscrits", "abstentions", "votants", "blancs", "nuls", "blancs_nu
 BLOCK_FIELDS = ["numero_panneau", "sexe", "nom", "prenom", "voix", "pct_voix_ins", "pct_voix_exp"]
 
 
+# Fixed columns of the results workbooks, left to right, under their table names.
+_COUNTS_SPLIT = ["inscrits", "abstentions", "pct_abs_ins", "votants", "pct_vot_ins",
+                 "blancs", "pct_blancs_ins", "pct_blancs_vot", "nuls", "pct_nuls_ins", "pct_nuls_vot",
+                 "exprimes", "pct_exp_ins", "pct_exp_vot"]
+_COUNTS_MERGED = ["inscrits", "abstentions", "pct_abs_ins", "votants", "pct_vot_ins",
+                  "blancs_nuls", "pct_blnuls_ins", "pct_blnuls_vot", "exprimes", "pct_exp_ins",
+                  "pct_exp_vot"]
+FIXED_2012 = ["code_departement", "libelle_departement", "code_commune", "libelle_commune"] + _COUNTS_MERGED
+FIXED_2017 = ["code_departement", "libelle_departement", "code_commune", "libelle_commune"] + _COUNTS_SPLIT
+FIXED_2022 = ["code_departement", "libelle_departement", "code_circonscription",
+              "libelle_circonscription", "code_commune", "libelle_commune", "code_bvote"] + _COUNTS_SPLIT
+# Cells of one candidate block, in sheet order.
+BLOCK_2012 = ["sexe", "nom", "prenom", "voix", "pct_voix_ins", "pct_voix_exp"]
+BLOCK_PANEL = ["numero_panneau", "sexe", "nom", "prenom", "voix", "pct_voix_ins", "pct_voix_exp"]
+
+
 @dataclass(frozen=True)
 class BallotLayout:
     """How one election's workbook is laid out."""
@@ -32,15 +48,79 @@ class BallotLayout:
     grain: str              # "commune" or "station"
     blank_split: bool       # separate blank and spoilt counts (else one merged count)
     has_panel: bool         # candidate blocks carry a panel number
+    header_row: int = 0     # sheet row holding the column titles
+    fixed: tuple = ()       # fixed columns, left to right
+    block: tuple = ()       # cells of one candidate block
 
 
 # Sheet names and layouts of the three first-round results workbooks.
 LAYOUTS = {
-    2012: BallotLayout(2012, "Tour 1", "commune", blank_split=False, has_panel=False),
-    2017: BallotLayout(2017, "Feuil1", "commune", blank_split=True, has_panel=True),
-    2022: BallotLayout(2022, "Tour1", "station", blank_split=True, has_panel=True),
+    2012: BallotLayout(2012, "Tour 1", "commune", blank_split=False, has_panel=False,
+                       header_row=0, fixed=tuple(FIXED_2012), block=tuple(BLOCK_2012)),
+    2017: BallotLayout(2017, "Feuil1", "commune", blank_split=True, has_panel=True,
+                       header_row=3, fixed=tuple(FIXED_2017), block=tuple(BLOCK_PANEL)),
+    2022: BallotLayout(2022, "Tour1", "station", blank_split=True, has_panel=True,
+                       header_row=0, fixed=tuple(FIXED_2022), block=tuple(BLOCK_PANEL)),
 }
 
+_LONG_FIELDS = {"inscrits", "abstentions", "votants", "blancs", "nuls", "blancs_nuls", "exprimes", "voix"}
+_INT_FIELDS = {"numero_panneau"}
+_TEXT_FIELDS = {"code_departement", "libelle_departement", "code_circonscription",
+                "libelle_circonscription", "code_commune", "libelle_commune", "code_bvote",
+                "sexe", "nom", "prenom"}
+
+
+def _typed(cell: Column, name: str) -> Column:
+    if name in _TEXT_FIELDS:
+        return cell.alias(name)
+    number = parse_decimal(cell)
+    if name in _LONG_FIELDS:
+        return truncate_to_long(number).alias(name)
+    if name in _INT_FIELDS:
+        return truncate_to_long(number).cast("int").alias(name)
+    return number.alias(name)
+
+
+def ballot_lines_from_rows(rows: DataFrame, layout: BallotLayout) -> DataFrame:
+    """Workbook rows ``(source_file, sheet, row_idx, cells)`` -> ballot lines.
+
+    Fixed columns are named by position (dotted or ``%`` titles never become column
+    names). The cells after them are cut into blocks of the layout's width; a trailing
+    partial block is ignored, and blocks stay in sheet order in ``candidats``. Rows whose
+    fixed cells are all empty (blank or footer rows) are dropped.
+    """
+    n_fixed, width = len(layout.fixed), len(layout.block)
+    df = rows.where((F.col("sheet") == layout.sheet) & (F.col("row_idx") > layout.header_row))
+    cell = lambda i: F.get(F.col("cells"), F.lit(i) if isinstance(i, int) else i)
+    n_blocks = F.greatest(F.floor((F.size("cells") - F.lit(n_fixed)) / F.lit(width)).cast("int"), F.lit(0))
+    position = {f: j for j, f in enumerate(layout.block)}
+
+    def block(b: Column) -> Column:
+        # Every block has all candidate fields; a field the layout lacks is null.
+        return F.struct(*[_typed(cell(b * width + F.lit(n_fixed + position[f])), f) if f in position
+                          else _typed(F.lit(None).cast("string"), f) for f in BLOCK_FIELDS])
+
+    starts = F.sequence(F.lit(0), F.greatest(n_blocks, F.lit(1)) - 1)
+    blocks = F.slice(F.transform(starts, block), 1, n_blocks)
+    out = df.select("source_file", "sheet", "row_idx", F.lit(layout.year).alias("annee"),
+                    *[_typed(cell(i), name) for i, name in enumerate(layout.fixed)],
+                    blocks.alias("candidats"))
+    any_fixed = F.lit(False)
+    for name in layout.fixed:
+        any_fixed = any_fixed | F.col(name).isNotNull()
+    return out.where(any_fixed)
+
+
+def ballot_sheets_from_rows(rows: DataFrame, layouts: dict[int, BallotLayout] = LAYOUTS) -> DataFrame:
+    """All elections' workbook rows -> one table in the shape the ballot jobs read, with
+    the candidate blocks as ``array<struct>`` and the columns a layout lacks as null."""
+    parts = [ballot_lines_from_rows(rows.where(F.col("annee") == y) if "annee" in rows.columns else rows, lay)
+             for y, lay in layouts.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
+
 
 def department_code(col: Column) -> Column:
     return remove_ws(col)
