@@ -120,3 +120,11 @@ def test_workbook_rows_become_ballot_lines(spark):
     long = ballots.clean_commune_ballots(ballots.ballot_sheets_from_rows(
         df.withColumn("annee", F.lit(2017))))
     assert [(x.nom, x.voix, x.code_geo) for x in long.collect()] == [("Alpha", 50, "59007")]
+
+
+def test_winner_margin(spark):
+    df = spark.createDataFrame([("a", 2017, 40.0, 0.0, 20.0, 40.0), ("b", 2017, None, 10.0, 55.5, 34.5)],
+                               "code_geo string, annee int, pct_CENTRE double, pct_DIVERS double, "
+                               "pct_DROITE double, pct_GAUCHE double")
+    got = {r.code_geo: (r.bloc_vainqueur, r.bloc_second, r.margin) for r in features.winner_margin(df).collect()}
+    assert got == {"a": ("CENTRE", "GAUCHE", 0.0), "b": ("DROITE", "GAUCHE", 21.0)}

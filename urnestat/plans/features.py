@@ -158,6 +158,19 @@ def bloc_share_change(features: DataFrame, before: int = 2017, after: int = 2022
         (~F.col("a_bloc_vainqueur").eqNullSafe(F.col("b_bloc_vainqueur"))).alias("changed"))
 
 
+def winner_margin(features: DataFrame) -> DataFrame:
+    """Lead of the winning bloc over the runner-up, per commune and election, in points
+    of the rounded shares (nulls as 0, ties to the alphabetically first bloc, as for the
+    winner). A small margin marks a commune that could swing."""
+    ordered = F.array_sort(F.array(*[
+        F.struct((-F.coalesce(F.col(f"pct_{b}"), F.lit(0.0))).alias("neg"), F.lit(b).alias("bloc"))
+        for b in BLOCS]))
+    return features.select(
+        "code_geo", "annee", ordered[0].getField("bloc").alias("bloc_vainqueur"),
+        ordered[1].getField("bloc").alias("bloc_second"),
+        (ordered[1].getField("neg") - ordered[0].getField("neg")).alias("margin"))
+
+
 def write_features(features: DataFrame, path: str) -> str:
     """The feature table, partitioned by election year."""
     return write_table(features, path, partition_by=["annee"])
@@ -190,5 +203,9 @@ def winner_bloc_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return winner_bloc_counts(commune_election_features(*_inputs(spark, root)))
 
 
+def winner_margin_job(spark: SparkSession, root: str) -> DataFrame:
+    return winner_margin(commune_election_features(*_inputs(spark, root)))
+
+
 def bloc_share_change_job(spark: SparkSession, root: str) -> DataFrame:
     return bloc_share_change(commune_election_features(*_inputs(spark, root)))
