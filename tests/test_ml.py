@@ -116,3 +116,17 @@ def test_approximate_knn_agrees_with_exact(spark):
     approx = {r.code_geo: r.predicted for r in knn_predict(tr, te, list("abcd"), "y", approximate=True).collect()}
     same = sum(exact[k] == approx[k] for k in exact) / len(exact)
     assert len(approx) == 300 and same >= 0.95
+
+
+def test_correlations_pairwise_complete(spark):
+    from urnestat.ml.prep import correlations
+    rows = [(1.0, 2.0, 5.0, None), (2.0, 4.1, 5.0, 1.0), (3.0, 5.9, 5.0, 2.0), (None, 8.0, 5.0, 2.5)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    got = {(r.feature_a, r.feature_b): r.corr for r in correlations(df, ["a", "b", "c", "d"]).collect()}
+    import pandas as pd
+    pdf = pd.DataFrame(rows, columns=list("abcd"))
+    for (x, y), v in got.items():
+        sub = pdf[[x, y]].dropna()
+        want = sub[x].corr(sub[y]) if len(sub) >= 2 and sub[x].std() > 0 and sub[y].std() > 0 else None
+        assert (v is None and (want is None or np.isnan(want))) or abs(v - want) < 1e-9, (x, y, v, want)
+    assert got[("a", "c")] is None and len(got) == 6

@@ -52,9 +52,9 @@ def class_report(pred: DataFrame) -> DataFrame:
     total = F.sum("support")
     avgs = per.agg(
         F.avg("precision").alias("mp"), F.avg("recall").alias("mr"), F.avg("f1").alias("mf"),
-        (F.sum(F.col("precision") * F.col("support")) / total).alias("wp"),
-        (F.sum(F.col("recall") * F.col("support")) / total).alias("wr"),
-        (F.sum(F.col("f1") * F.col("support")) / total).alias("wf"),
+        F.try_divide(F.sum(F.col("precision") * F.col("support")), total).alias("wp"),
+        F.try_divide(F.sum(F.col("recall") * F.col("support")), total).alias("wr"),
+        F.try_divide(F.sum(F.col("f1") * F.col("support")), total).alias("wf"),
         total.cast("bigint").alias("n"))
     extra = avgs.select(F.inline(F.array(
         F.struct(F.lit("macro avg").alias("label"), F.col("mp").alias("precision"),
@@ -67,6 +67,6 @@ def class_report(pred: DataFrame) -> DataFrame:
 def scores(pred: DataFrame) -> DataFrame:
     """One row: accuracy and support-weighted F1."""
     per = _per_label(pair_counts(pred))
-    f1w = per.agg((F.sum(F.col("f1") * F.col("support")) / F.sum("support")).alias("f1_weighted"))
+    f1w = per.agg(F.try_divide(F.sum(F.col("f1") * F.col("support")), F.sum("support")).alias("f1_weighted"))
     acc = pred.agg(F.avg((F.col("actual") == F.col("predicted")).cast("double")).alias("accuracy"))
     return acc.select("accuracy", f1w.scalar().alias("f1_weighted"))

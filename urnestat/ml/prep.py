@@ -101,16 +101,22 @@ def prepare(rows: DataFrame, features: list[str] = FEATURES, train_year: int = 2
 
 
 def correlations(train: DataFrame, features: list[str] = FEATURES) -> DataFrame:
-    """Pearson correlation of every feature pair (pairwise complete rows); null when
-    fewer than two rows or a constant side."""
+    """Pearson correlation of every feature pair over its pairwise complete rows; null
+    when fewer than two rows or a constant side.
+
+    Long form: each row emits one (pair, x, y) row per pair, so every pair is its own
+    aggregation group and the pairs are computed in parallel.
+    """
     pairs = [(a, b) for i, a in enumerate(features) for b in features[i + 1:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        aggs += [F.corr(F.when(both, x), F.when(both, y)).alias(f"c{i}")]
-    row = train.agg(*aggs)
-    items = F.array(*[F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                               F.when(~F.isnan(F.col(f"c{i}")), F.col(f"c{i}")).alias("corr"))
-                      for i, (a, b) in enumerate(pairs)])
-    return row.select(F.inline(items))
+    long = train.select(F.inline(F.array(*[
+        F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
+                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for a, b in pairs])))
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
+    # Written with try_divide: a constant side has zero spread and gives null (Spark's
+    # corr raises on it under ANSI mode).
+    g = long.groupBy("feature_a", "feature_b").agg(
+        F.covar_samp(x, y).alias("cov"), F.stddev_samp(x).alias("sx"), F.stddev_samp(y).alias("sy"))
+    c = F.try_divide(F.col("cov"), F.col("sx") * F.col("sy"))
+    return g.select("feature_a", "feature_b", F.when(~F.isnan(c), c).alias("corr"))

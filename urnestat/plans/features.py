@@ -142,7 +142,7 @@ def winner_bloc_counts(features: DataFrame) -> DataFrame:
     g = features.groupBy("annee", "bloc_vainqueur").agg(F.count(F.lit(1)).alias("n_communes"))
     totals = features.groupBy("annee").agg(F.count(F.lit(1)).alias("_n"))
     return (g.join(totals, "annee")
-             .withColumn("share", F.col("n_communes") / F.col("_n")).drop("_n"))
+             .withColumn("share", F.try_divide(F.col("n_communes").cast("double"), F.col("_n"))).drop("_n"))
 
 
 def bloc_share_change(features: DataFrame, before: int = 2017, after: int = 2022) -> DataFrame:

@@ -141,7 +141,7 @@ class ModelSuite:
         errs = (pred.where(F.col("actual") != F.col("predicted"))
                 .groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("n_errors")))
         return errs.select(F.lit(best).alias("model"), "actual", "predicted", "n_errors",
-                           (F.col("n_errors") / n).alias("error_share"))
+                           F.try_divide(F.col("n_errors").cast("double"), n).alias("error_share"))
 
 
 def label_index(train: DataFrame, test: DataFrame, label: str = LABEL) -> DataFrame:
