@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as the SQL on DuckDB, on the
+"""Every job that has expected-result SQL returns the same rows as the SQL on DuckDB, on the
 smallest tables and on the copy with nulls, repeated rows and repeated keys."""
 
 import importlib
@@ -7,11 +7,11 @@ import pytest
 
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_dir
-from urnestat.plans.sql import reference_sql
+from urnestat.plans.sql import expected_sql
 
 MODULES = ["ballots", "features", "census", "labour", "crime", "dataset", "quality", "models",
            "streams"]
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 def job(name: str):
@@ -25,7 +25,7 @@ def job(name: str):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_expected_sql(spark, name, folder):
     root = data_dir(folder)
     df = job(name)(spark, root)
     cols, rows = duckdb_rows(SQL[name], root)

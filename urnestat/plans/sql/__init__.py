@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries whose result SQL states exactly.
+"""Expected-result SQL (DuckDB dialect) for the queries whose result SQL states exactly.
 
 Each ``<query>.sql`` file reads the raw tables as views named after them and returns the
 query's rows; the test suite compares the Spark jobs with these statements.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     out = {}
     for entry in resources.files(__package__).iterdir():
         if entry.name.endswith(".sql"):
