@@ -22,18 +22,27 @@ from urnestat.plans.dataset import Inputs
 from urnestat.session import materialize
 
 N_FOLDS = 5
-# Model fits submitted at the same time (each is a chain of small jobs).
+# Model fits submitted at the same time (each is a chain of small jobs): at most this
+# many, and no more than one per FIT_HEAP_BYTES of driver heap (fitted forests and the
+# per-level split statistics of every concurrent fit live in the driver).
 PARALLEL_FITS = 8
+FIT_HEAP_BYTES = 1536 * 1024 * 1024
 # Submission order: the longest fits start first.
 SLOWEST_FIRST = ["boosted_trees", "rbf_svm", "knn", "random_forest", "logistic"]
 SEED = 42
 
 
+def fit_slots(spark: SparkSession) -> int:
+    """Concurrent fits the driver heap allows."""
+    heap = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return max(1, min(PARALLEL_FITS, int(heap // FIT_HEAP_BYTES)))
+
+
 class ModelSuite:
     def __init__(self, dataset: DataFrame, features: list[str] = FEATURES):
         self.prep: Prepared = prepare(materialize(model_rows(dataset)), features)
         self.features = self.prep.usable
-        self._pool = ThreadPoolExecutor(max_workers=PARALLEL_FITS)
+        self._pool = ThreadPoolExecutor(max_workers=fit_slots(dataset.sparkSession))
         self._pred: dict[str, Future] = {}
         self._cv: dict[tuple[str, int], Future] = {}
         self._folds: tuple[DataFrame, DataFrame] | None = None
