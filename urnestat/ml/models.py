@@ -1,6 +1,7 @@
 """The five classifiers on MLlib, and their predictions as DataFrames.
 
-- random forest: ``RandomForestClassifier`` (200 trees, depth 8, sqrt features, Gini).
+- random forest: ``RandomForestClassifier`` (200 trees, depth 8, floor(sqrt(features))
+  candidates per split, Gini).
 - logistic: multinomial ``LogisticRegression``; MLlib minimises mean loss +
   regParam/2 |w|^2, so regParam = 1 / (C n) gives the C-weighted summed-loss optimum.
 - rbf_svm: random Fourier features (Rahimi and Recht, 2007) approximating the Gaussian
@@ -32,8 +33,7 @@ SEED = 42
 C = 1.0
 RFF_COMPONENTS = 100
 # Model settings of the comparison.
-FOREST = dict(numTrees=200, maxDepth=8, featureSubsetStrategy="sqrt", impurity="gini",
-              bootstrap=True, seed=SEED)
+FOREST = dict(numTrees=200, maxDepth=8, impurity="gini", bootstrap=True, seed=SEED)
 BOOSTING = dict(maxIter=150, maxDepth=4, stepSize=0.1, seed=SEED)
 SCALED = {"logistic", "rbf_svm", "knn"}
 
@@ -109,7 +109,10 @@ def fit_predict(name: str, train: DataFrame, test: DataFrame, features: list[str
         tr = assembler.transform(indexer.transform(train))
         te = assembler.transform(test)
         if name == "random_forest":
-            est = RandomForestClassifier(labelCol="_y", featuresCol="features", **FOREST)
+            # floor(sqrt(features)) candidates per split (MLlib's "sqrt" rounds up).
+            per_split = str(max(1, math.isqrt(len(features))))
+            est = RandomForestClassifier(labelCol="_y", featuresCol="features",
+                                         featureSubsetStrategy=per_split, **FOREST)
         elif name == "logistic":
             est = LogisticRegression(labelCol="_y", featuresCol="features", family="multinomial",
                                      regParam=1.0 / (C * max(n, 1)), elasticNetParam=0.0,

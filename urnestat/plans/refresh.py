@@ -31,8 +31,13 @@ from urnestat.sources.files import write_by_period, write_table
 from urnestat.sources.tables import Tables
 
 
-def refresh(spark: SparkSession, root: str, out: str, with_models: bool = True) -> DataFrame:
-    """Run everything; returns one row per written table with its row count."""
+def refresh(spark: SparkSession, root: str, out: str, with_models: bool = True,
+            csv_copies: bool = False) -> DataFrame:
+    """Run everything; returns one row per written table with its row count.
+
+    With ``csv_copies`` every table is also exported as UTF-8 CSV with a header under
+    ``out/csv/<table>``, for consumers that read text files.
+    """
     t = Tables(spark, root)
     out = out.rstrip("/")
     written: list[tuple[str, str]] = []
@@ -83,6 +88,9 @@ def refresh(spark: SparkSession, root: str, out: str, with_models: bool = True)
         save("importances", suite.importances(), f"{out}/final/models/importances")
         save("error_analysis", suite.error_analysis(), f"{out}/final/models/error_analysis")
 
+    if csv_copies:
+        for name, path in written:
+            write_table(spark.read.parquet(path), f"{out}/csv/{name}", fmt="csv")
     counts = [(name, path, spark.read.parquet(path).count()) for name, path in written]
     return spark.createDataFrame(counts, "table string, path string, n_rows bigint")
 
