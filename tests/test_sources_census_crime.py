@@ -140,3 +140,24 @@ def test_workbook_rows(spark, scratch):
     rows = [tuple(r) for r in read_workbooks(spark, f"{scratch}/*.xlsx").orderBy("row_idx").collect()]
     assert rows == [("w.xlsx", "Communes", 0, ["Titre"]), ("w.xlsx", "Communes", 1, []),
                     ("w.xlsx", "Communes", 2, ["Code", "Nom"]), ("w.xlsx", "Communes", 3, ["001", "12.5"])]
+
+
+def test_read_table_keeps_codes_as_text(spark, scratch):
+    with open(f"{scratch}/t.csv", "w", encoding="utf-8") as fh:
+        fh.write("code_geo,annee,taux_chomage\n00001,2016,12.5\n59350,2016,\n")
+    df = read_table(spark, f"{scratch}/t.csv", string_cols=["code_geo"])
+    assert dict(df.dtypes) == {"code_geo": "string", "annee": "int", "taux_chomage": "double"}
+    assert sorted(r.code_geo for r in df.collect()) == ["00001", "59350"]
+
+
+def test_read_delimited_latin1(spark, scratch):
+    from urnestat.sources.files import peek_columns, read_delimited
+    # Made-up offence rows, written in Latin-1 with semicolons and quotes.
+    text = 'CODGEO_2025;indicateur;nombre\n"59001";"Vols de véhicules";3\n"59002";"Dégradations";\n'
+    with open(f"{scratch}/f.csv", "wb") as fh:
+        fh.write(text.encode("latin-1"))
+    assert peek_columns(spark, f"{scratch}/f.csv", sep=";", encoding="ISO-8859-1") == ["CODGEO_2025", "indicateur", "nombre"]
+    df = read_delimited(spark, f"{scratch}/f.csv", encoding="ISO-8859-1",
+                        schema="CODGEO_2025 string, indicateur string, nombre double")
+    assert [tuple(r) for r in df.orderBy("CODGEO_2025").collect()] == [
+        ("59001", "Vols de véhicules", 3.0), ("59002", "Dégradations", None)]

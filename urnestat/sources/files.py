@@ -13,14 +13,18 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | str | None
                string_cols: Sequence[str] = ()) -> DataFrame:
     """UTF-8 comma-separated file with a header.
 
-    With a schema, nothing is inferred. Without one, every column is read as text and
-    the columns not listed in ``string_cols`` are cast to double where all their values
-    parse; key columns (codes) always stay text so that leading zeros survive.
+    With a schema, nothing is inferred. Without one, the column types are inferred and
+    then the columns in ``string_cols`` (codes) are forced back to text before the real
+    read, so their leading zeros survive.
     """
     reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
     if schema is not None:
         return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", False).csv(path)
+    inferred = reader.option("inferSchema", True).csv(path).schema
+    keys = set(string_cols)
+    fields = [T.StructField(f.name, T.StringType() if f.name in keys else f.dataType, True)
+              for f in inferred.fields]
+    return reader.option("inferSchema", False).schema(T.StructType(fields)).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ";", encoding: str = "UTF-8",
