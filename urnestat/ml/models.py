@@ -33,7 +33,8 @@ SEED = 42
 C = 1.0
 RFF_COMPONENTS = 100
 # Model settings of the comparison.
-FOREST = dict(numTrees=200, maxDepth=8, impurity="gini", bootstrap=True, seed=SEED)
+FOREST = dict(numTrees=200, maxDepth=8, impurity="gini", bootstrap=True, seed=SEED,
+              maxMemoryInMB=128)
 BOOSTING = dict(maxIter=150, maxDepth=4, stepSize=0.1, seed=SEED)
 SCALED = {"logistic", "rbf_svm", "knn"}
 
@@ -60,18 +61,21 @@ def rff_gamma(train: DataFrame, features: list[str]) -> float:
 
 def rff_columns(features: list[str], gamma: float, components: int = RFF_COMPONENTS,
                 seed: int = SEED):
-    """z(x) = sqrt(2/D) cos(W x + b), W ~ N(0, 2 gamma), b ~ U(0, 2 pi)."""
+    """z(x) = sqrt(2/D) cos(W x + b), W ~ N(0, 2 gamma), b ~ U(0, 2 pi).
+
+    W and b are literal arrays and the projection is a higher-order function over them,
+    so the expression keeps the same small size whatever D and the feature count.
+    """
     rng = np.random.RandomState(seed)
     w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(components, len(features)))
     b = rng.uniform(0.0, 2.0 * math.pi, size=components)
     scale = math.sqrt(2.0 / components)
-    cols = []
-    for d in range(components):
-        dot = F.lit(float(b[d]))
-        for j, c in enumerate(features):
-            dot = dot + F.col(c) * F.lit(float(w[d, j]))
-        cols.append(F.cos(dot) * F.lit(scale))
-    return array_to_vector(F.array(*cols))
+    x = F.array(*[F.col(c).cast("double") for c in features])
+    rows = F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in w])
+    offsets = F.array(*[F.lit(float(v)) for v in b])
+    z = F.transform(rows, lambda row, d: F.cos(F.aggregate(
+        F.zip_with(x, row, lambda a, c: a * c), offsets[d], lambda acc, v: acc + v)) * F.lit(scale))
+    return array_to_vector(z)
 
 
 def _one_vs_rest(binary, labels: list[str]):

@@ -26,7 +26,7 @@ N_FOLDS = 5
 # many, and no more than one per FIT_HEAP_BYTES of driver heap (fitted forests and the
 # per-level split statistics of every concurrent fit live in the driver).
 PARALLEL_FITS = 8
-FIT_HEAP_BYTES = 1536 * 1024 * 1024
+FIT_HEAP_BYTES = 512 * 1024 * 1024
 # Submission order: the longest fits start first.
 SLOWEST_FIRST = ["boosted_trees", "rbf_svm", "knn", "random_forest", "logistic"]
 SEED = 42
