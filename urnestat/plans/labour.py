@@ -28,18 +28,24 @@ def unemployment_rates(cube: DataFrame, department: str = "59",
 
     The two statuses are paired by an inner join on (code_geo, year): a commune-year
     missing on either side gives no row, and a repeated observation pairs with every
-    partner, as in the source cube's semantics.
+    partner, as in the source cube's semantics. Each side is first collapsed to
+    (key, value, copies), so the shuffle and the join see distinct values only, however
+    often an observation is repeated; the pairs are then restored by a narrow explode
+    of copies_a x copies_b.
     """
     df = (cube.where((F.col("geo_object") == "COM") & (F.col("pcs") == occupation)
                      & (F.col("age") == age) & F.col("time_period").isin(years)
                      & F.col("empsta_enq").isin(UNEMPLOYED, LABOUR_FORCE))
               .withColumn("code_geo", labour_code_geo(F.col("geo")))
               .where(F.col("code_geo").startswith(department)))
-    chom = df.where(F.col("empsta_enq") == UNEMPLOYED).select(
-        "code_geo", "time_period", F.col("obs_value").alias("nb_chomeurs"))
-    act = df.where(F.col("empsta_enq") == LABOUR_FORCE).select(
-        "code_geo", "time_period", F.col("obs_value").alias("nb_actifs"))
-    pairs = chom.join(act, ["code_geo", "time_period"], "inner")
+    def side(status: str, name: str) -> DataFrame:
+        return (df.where(F.col("empsta_enq") == status)
+                  .groupBy("code_geo", "time_period", F.col("obs_value").alias(name))
+                  .agg(F.count(F.lit(1)).alias(f"_n_{name}")))
+    chom, act = side(UNEMPLOYED, "nb_chomeurs"), side(LABOUR_FORCE, "nb_actifs")
+    joined = chom.join(act, ["code_geo", "time_period"], "inner")
+    copies = F.col("_n_nb_chomeurs") * F.col("_n_nb_actifs")
+    pairs = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies)))
     return pairs.select("code_geo", F.col("time_period").cast("int").alias("annee"),
                         F.col("nb_chomeurs").cast("double").alias("nb_chomeurs"),
                         F.col("nb_actifs").cast("double").alias("nb_actifs"),
