@@ -8,6 +8,7 @@ memoises predictions so that a job asking for several results fits each model on
 
 from __future__ import annotations
 
+import weakref
 from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -43,6 +44,7 @@ class ModelSuite:
         self.prep: Prepared = prepare(materialize(model_rows(dataset)), features)
         self.features = self.prep.usable
         self._pool = ThreadPoolExecutor(max_workers=fit_slots(dataset.sparkSession))
+        weakref.finalize(self, self._pool.shutdown, wait=False)
         self._pred: dict[str, Future] = {}
         self._cv: dict[tuple[str, int], Future] = {}
         self._folds: tuple[DataFrame, DataFrame] | None = None
