@@ -115,10 +115,10 @@ def crime_indicator_pivot(facts: DataFrame, department: str = "59",
     data (distinct labels reach the driver as pivot values). Two labels with the same
     slug get ``_2``, ``_3`` ... suffixes in label order instead of being merged."""
     detail = crime_indicator_detail(facts, department, years)
-    labels = sorted(r[0] for r in detail.select("indicateur").distinct().collect()
-                    if r[0] is not None)
+    slugs = {r[0]: r[1] for r in detail.select("indicateur", "indicator_slug").distinct().collect()
+             if r[0] is not None}
+    labels = sorted(slugs)
     names, seen = {}, {}
-    slugs = {r[0]: r[1] for r in detail.select("indicateur", "indicator_slug").distinct().collect()}
     for lab in labels:
         s = slugs[lab] or "indicateur"
         seen[s] = seen.get(s, 0) + 1
