@@ -1,7 +1,6 @@
 """Approximate jobs stay within their stated error: each quantile is a value of its group
 whose rank is within 0.01 n + 1 of the exact rank, and distinct counts within 5 %."""
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir

@@ -4,7 +4,6 @@ import io
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import frame
 from urnestat.plans import census, crime

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from urnestat.functions.codes import pad_code
 from urnestat.functions.numbers import rate
-from urnestat.functions.text import remove_ws, slugify, strip_ws
+from urnestat.functions.text import slugify, strip_ws
 from urnestat.operators.rows import top_k
 from urnestat.operators.stats import APPROX_ACCURACY, summarize, with_share
 from urnestat.sources.keyed import KeyedTable

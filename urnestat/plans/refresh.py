@@ -22,7 +22,6 @@ Layout under ``out``::
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from urnestat.plans import ballots, census, crime, dataset, features, labour
 from urnestat.plans.models import ModelSuite
