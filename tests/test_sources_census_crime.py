@@ -160,3 +160,13 @@ def test_read_delimited_latin1(spark, scratch):
                         schema="CODGEO_2025 string, indicateur string, nombre double")
     assert [tuple(r) for r in df.orderBy("CODGEO_2025").collect()] == [
         ("59001", "Vols de véhicules", 3.0), ("59002", "Dégradations", None)]
+
+
+def test_keyed_table_compaction(spark, scratch):
+    t = KeyedTable(spark, f"{scratch}/k1", ["k"])
+    t.merge(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), 1)
+    t.merge(spark.createDataFrame([(2, "c")], "k int, v string"), 2)
+    c = t.compact(f"{scratch}/k2")
+    assert sorted(map(tuple, c.read().collect())) == [(1, "a"), (2, "c")]
+    c.merge(spark.createDataFrame([(1, "z")], "k int, v string"), 3)
+    assert sorted(map(tuple, c.read().collect())) == [(1, "z"), (2, "c")]
