@@ -128,3 +128,14 @@ def test_winner_margin(spark):
                                "pct_DROITE double, pct_GAUCHE double")
     got = {r.code_geo: (r.bloc_vainqueur, r.bloc_second, r.margin) for r in features.winner_margin(df).collect()}
     assert got == {"a": ("CENTRE", "GAUCHE", 0.0), "b": ("DROITE", "GAUCHE", 21.0)}
+
+
+def test_station_turnout_outliers(spark):
+    sheets = frame(spark, "ballot_sheets", [
+        line(2022, "1", [cand("A", 1)], row_idx=1, station="1", inscrits=100, votants=90, exprimes=90),
+        line(2022, "1", [cand("A", 1)], row_idx=2, station="2", inscrits=100, votants=50, exprimes=50),
+        line(2022, "1", [cand("A", 1)], row_idx=3, station="3", inscrits=100, votants=70, exprimes=70),
+        line(2022, "2", [cand("A", 1)], row_idx=4, station="1", inscrits=0, votants=0, exprimes=0)])
+    got = {r.code_bvote: (r.pct_station, r.pct_commune, r.gap)
+           for r in ballots.station_turnout_outliers(sheets).collect()}
+    assert got == {"1": (90.0, 70.0, 20.0), "2": (50.0, 70.0, -20.0)}

@@ -389,6 +389,24 @@ def approx_station_turnout_quantiles(sheets: DataFrame, year: int = 2022,
                                                 for i, n in enumerate(["p10", "p50", "p90"])])
 
 
+def station_turnout_outliers(sheets: DataFrame, year: int = 2022, threshold: float = 10.0) -> DataFrame:
+    """Polling stations whose turnout differs from their commune's by more than
+    ``threshold`` points (both as percentages of registered voters, rounded half to even).
+
+    The commune turnout is an aggregate joined back on ``code_geo`` rather than a window,
+    so a very large commune's stations are not sorted in one task (AQE splits a skewed
+    join side instead).
+    """
+    ls = lines(sheets, years=[year]).where(F.col("inscrits") > 0)
+    communes = ls.groupBy("code_geo").agg(
+        rate(F.sum("votants"), F.sum("inscrits")).alias("pct_commune"))
+    stations = ls.select("code_geo", "code_bvote", rate(F.col("votants"), F.col("inscrits")).alias("pct_station"))
+    out = stations.join(communes, "code_geo")
+    gap = F.col("pct_station") - F.col("pct_commune")
+    return out.withColumn("gap", gap).where(F.abs(F.col("gap")) > threshold).select(
+        "code_geo", "code_bvote", "pct_station", "pct_commune", "gap")
+
+
 # --- jobs ---------------------------------------------------------------------------------
 
 def clean_commune_ballots_job(spark: SparkSession, root: str) -> DataFrame:
@@ -430,5 +448,9 @@ def unmapped_candidates_job(spark: SparkSession, root: str) -> DataFrame:
     return unmapped_candidates(t.ballot_sheets(), t.candidate_parties())
 
 
+def station_turnout_outliers_job(spark: SparkSession, root: str) -> DataFrame:
+    return station_turnout_outliers(Tables(spark, root).ballot_sheets())
+
+
 def approx_station_turnout_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_station_turnout_quantiles(Tables(spark, root).ballot_sheets())
