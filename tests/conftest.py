@@ -16,11 +16,6 @@ def spark():
     session = build_session("urnestat-tests", master="local[8]", shuffle_partitions=8,
                             driver_memory="8g")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="urnestat-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", path)
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     yield session
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,11 +37,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or keep state (stream checkpoints, upsert tables written
-    by the bundled queries) put it under this folder, which every executor can reach.
+    by the bundled queries) put it under this folder, which every executor can reach. Only a
+    session that runs in a single process gets a temporary folder when none is named.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not path and context.master.startswith("local") and "cluster" not in context.master:
+        # One process reads and writes everything, so a folder of this machine will do.
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="urnestat-"))
+        path = context.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for "
                            "checkpoints and intermediate tables")
