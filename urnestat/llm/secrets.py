@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from urnestat.session import materialize
 from urnestat.sources.tables import Tables
 
-KEY_CHARS = "A-Za-z0-9+/_=-"
+KEY_CHARS = "A-Za-z0-9+/_-"
 # At least 16 such characters in a run, with a digit among them.
-CANDIDATE = f"(?<![{KEY_CHARS}])(?=[A-Za-z+/_=-]*+[0-9])[{KEY_CHARS}]{{16,}}"
+CANDIDATE = f"(?<![{KEY_CHARS}])(?=[A-Za-z+/_-]*+[0-9])[{KEY_CHARS}]{{16,}}={{0,2}}"
 CONTEXT_CHARS = 48
 MASK = "[SECRET]"
 
