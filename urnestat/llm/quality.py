@@ -18,23 +18,28 @@ from xxhash import xxh32_intdigest
 
 from urnestat.sources.tables import Tables
 
-FEATURES = 1 << 18
+FEATURES = 1 << 20
 # Rated documents that the model is fitted on, chosen by hash.
-MAX_RATED = 20_000
-# Features found in fewer rated documents carry no weight.
-LEAST_DOCS = 5
-STEPS = 250
-PENALTY = 3e-4
+MAX_RATED = 12_000
+# Features found in a smaller share of the rated documents carry no weight.
+LEAST_DOCS = 0.002
+# So do those found in a larger share, which say more about a text's length than its grade.
+MOST_DOCS = 0.5
+STEPS = 80
+RATE = 0.03
+PENALTY = 0.05
 LEAST_PROBABILITY = 0.5
 MARKS = b"".join(bytes([c]) for c in range(33, 127) if not chr(c).isalnum())
 
 
 def _word_features(word: bytes) -> tuple[int, ...]:
-    """The bare word in lower case; its closing marks; whether it is in capitals."""
+    """The bare word in lower case; its beginnings, which related words share; its closing
+    marks and whether it is in capitals."""
     bare = word.strip(MARKS)
     tail = word[len(word.rstrip(MARKS)):]
     shape = tail[:4] + (b"^" if len(bare) > 2 and bare.isupper() else b"")
-    return (xxh32_intdigest(bare.lower()) % FEATURES, xxh32_intdigest(b" " + shape) % FEATURES)
+    bare = bare.lower()
+    return tuple(xxh32_intdigest(part) % FEATURES for part in (bare, b"^" + bare[:4], b"^" + bare[:5], b" " + shape))
 
 
 def text_features(text: bytes | None, seen: dict[bytes, tuple[int, ...]]) -> np.ndarray:
@@ -86,18 +91,23 @@ class GradeModel:
                              (above[-1] if above else F.lit(1.0)).alias("top_probability"))
 
 
-def fit(rows: list[np.ndarray], grades: np.ndarray) -> GradeModel:
-    """Penalised maximum likelihood by full-batch Adam steps."""
+def fit(ids: np.ndarray, counts: np.ndarray, grades: np.ndarray) -> GradeModel:
+    """Penalised maximum likelihood by full-batch Adam steps. ``ids`` holds the features of
+    all texts in turn, ``counts`` how many belong to each."""
     levels = int(grades.max()) if len(grades) else 0
     weights = np.zeros(FEATURES, np.float32)
     if levels == 0 or len(set(grades.tolist())) < 2:
         return GradeModel(weights, np.zeros(0))
-    at = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    ids = np.concatenate(rows).astype(np.int64)
-    common = np.bincount(ids, minlength=FEATURES) >= min(LEAST_DOCS, 1 + len(rows) // 50)
-    at, ids = at[common[ids]], ids[common[ids]]
-    used, ids = np.unique(ids, return_inverse=True)
-    w, n = np.zeros(len(used)), len(rows)
+    n = len(grades)
+    found = np.bincount(ids, minlength=FEATURES)
+    used = np.flatnonzero((found >= max(2, LEAST_DOCS * n)) & (found <= MOST_DOCS * n))
+    # Rare features count for more, by the logarithm of their inverse document frequency.
+    weight = np.log(n / found[used])
+    number = np.full(FEATURES, -1, np.int32)
+    number[used] = np.arange(len(used))
+    at, ids = np.repeat(np.arange(n, dtype=np.int32), counts), number[ids]
+    at, ids = at[ids >= 0], ids[ids >= 0]
+    w = np.zeros(len(used))
     share = np.array([np.clip((grades > k).mean(), 1e-3, 1 - 1e-3) for k in range(levels)])
     cuts = np.maximum.accumulate(np.log((1 - share) / share) + 1e-3 * np.arange(levels))
     # Thresholds are kept in order as a first one and the logarithms of the gaps.
@@ -108,7 +118,7 @@ def fit(rows: list[np.ndarray], grades: np.ndarray) -> GradeModel:
     for step in range(1, STEPS + 1):
         w, theta = x[:len(used)], x[len(used):]
         cuts = np.cumsum(np.concatenate([theta[:1], np.exp(theta[1:])]))
-        score = np.bincount(at, w[ids], minlength=n)
+        score = np.bincount(at, (w * weight)[ids], minlength=n)
         below = 1 / (1 + np.exp(np.clip(score[:, None] - np.concatenate([[-np.inf], cuts, [np.inf]]), -40, 40)))
         below[:, 0], below[:, -1] = 0, 1
         slope = below * (1 - below)
@@ -116,11 +126,11 @@ def fit(rows: list[np.ndarray], grades: np.ndarray) -> GradeModel:
         upper, lower = slope[row, grades + 1] / p, slope[row, grades] / p
         by_cut = np.array([(lower[grades == k + 1].sum() - upper[grades == k].sum()) / n for k in range(levels)])
         tail = by_cut[::-1].cumsum()[::-1]
-        slopes = np.concatenate([np.bincount(ids, ((upper - lower) / n)[at], minlength=len(used)) + PENALTY * w,
+        slopes = np.concatenate([weight * np.bincount(ids, ((upper - lower) / n)[at], minlength=len(used)) + PENALTY * w,
                                  tail[:1], tail[1:] * np.exp(theta[1:])])
         mean, square = 0.9 * mean + 0.1 * slopes, 0.99 * square + 0.01 * slopes ** 2
-        x = x - 0.05 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-    weights[used] = x[:len(used)]
+        x = x - RATE * (1 - step / (STEPS + 1)) * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
+    weights[used] = x[:len(used)] * weight
     return GradeModel(weights, np.cumsum(np.concatenate([x[len(used):][:1], np.exp(x[len(used) + 1:])])))
 
 
@@ -139,8 +149,12 @@ def fit_on_ratings(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RAT
 
     text = F.coalesce("text", F.lit("")).cast("binary")
     rated = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-             .select("doc_id", "grade", features(text).alias("ids")).toPandas().sort_values(["doc_id", "grade"]))
-    return fit(list(rated["ids"]), rated["grade"].to_numpy(dtype=np.int64))
+             .select("doc_id", "grade", features(text).alias("ids")).toArrow().sort_by([("doc_id", "ascending"), ("grade", "ascending")])
+             .combine_chunks())
+    if not rated.num_rows:
+        return fit(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int64))
+    ids = rated["ids"].chunk(0)
+    return fit(ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()), rated["grade"].to_numpy().astype(np.int64))
 
 
 def grades(labels: DataFrame) -> DataFrame:
