@@ -22,13 +22,13 @@ FEATURES = 1 << 20
 # Rated documents that the model is fitted on, chosen by hash.
 MAX_RATED = 12_000
 # Features found in a smaller share of the rated documents carry no weight.
-LEAST_DOCS = 0.002
+LEAST_DOCS = 0.004
 # So do those found in a larger share, which say more about a text's length than its grade.
 MOST_DOCS = 0.5
 STEPS = 80
 RATE = 0.03
 PENALTY = 0.05
-LEAST_PROBABILITY = 0.5
+LEAST_PROBABILITY = 0.6
 MARKS = b"".join(bytes([c]) for c in range(33, 127) if not chr(c).isalnum())
 
 

@@ -28,6 +28,8 @@ UNWANTED_HOST = r"(^|[.-])(adult|ads|casino|pills|porn|xxx)([.-]|$)"
 # Runs of symbols and shouting in a page's text.
 JUNK_TEXT = r"[%#$&*]{3}|!!"
 BOUND_Z = 1.645
+# A prior counts for at least this many pages, however much the groups differ.
+LEAST_STRENGTH = 2
 LEAST_GOOD = 0.5
 
 
@@ -58,13 +60,13 @@ def _strength(groups: DataFrame) -> float:
     s = groups.agg(F.count("*").alias("k"), F.sum("pages").alias("n"), F.sum("good").alias("good"),
                    F.sum(F.col("pages").cast("double") ** 2).alias("n2"), F.sum(F.col("good") * share).alias("g2")).first()
     if s["k"] < 2 or s["n"] <= s["k"]:
-        return 1.0
+        return float(LEAST_STRENGTH)
     mean = s["good"] / s["n"]
     between = (s["g2"] - s["n"] * mean * mean) / (s["k"] - 1)
     within = (s["good"] - s["g2"]) / (s["n"] - s["k"])
     size = (s["n"] - s["n2"] / s["n"]) / (s["k"] - 1)
     spread = between + (size - 1) * within
-    alike = min(max((between - within) / spread if spread > 0 else 0.0, 1e-3), 0.99)
+    alike = min(max((between - within) / spread if spread > 0 else 0.0, 1e-3), 1 / (1 + LEAST_STRENGTH))
     return (1 - alike) / alike
 
 
