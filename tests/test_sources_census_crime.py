@@ -170,3 +170,32 @@ def test_keyed_table_compaction(spark, scratch):
     assert sorted(map(tuple, c.read().collect())) == [(1, "a"), (2, "c")]
     c.merge(spark.createDataFrame([(1, "z")], "k int, v string"), 3)
     assert sorted(map(tuple, c.read().collect())) == [(1, "z"), (2, "c")]
+
+
+def test_write_by_period_without_any_rows(spark, scratch):
+    none = spark.createDataFrame([], "code_geo string, annee int, v double")
+    report = write_by_period(none, f"{scratch}/u", "annee", [2016, 2022]).collect()
+    assert [r.status for r in report] == ["empty", "empty"]
+    assert spark.read.parquet(f"{scratch}/u/annee_2016").columns == ["code_geo", "annee", "v"]
+
+
+FACTS = "codgeo_2025 string, annee int, indicateur string, nombre double, taux_pour_mille double, est_diffuse string, insee_pop double"
+
+
+def test_labels_with_one_slug_are_one_indicator(spark):
+    # The second label is deliberately mis-decoded.
+    facts = spark.createDataFrame([("59001", 2016, "Vols à la tire", 3.0, None, "diff", 1000.0),
+                                   ("59001", 2016, "Vols � la tire", 1.0, None, "diff", 1000.0),
+                                   ("59002", 2022, "Violences", 2.0, None, "diff", 500.0)], FACTS)
+    wide = crime.crime_indicator_pivot(facts)
+    assert len(wide.columns) == 4
+    rows = {r["code_geo"]: r for r in wide.collect()}
+    assert sorted(v for v in rows["59001"][2:] if v is not None) == [4.0] and rows["59002"]["violences"] == 4.0
+
+
+def test_crime_rate_trend(spark):
+    totals = [("a", 2016, 1.0), ("a", 2017, None), ("a", 2018, 5.0), ("b", 2016, 2.0), ("b", 2020, 2.0), ("c", 2019, 3.0), ("d", 2016, None)]
+    found = crime.crime_rate_trend(spark.createDataFrame(totals, "code_geo string, annee int, taux_delinquance double"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("a", 2, 2016, 2018, 1.0, 5.0, 4.0, 2.0), ("b", 2, 2016, 2020, 2.0, 2.0, 0.0, 0.0),
+        ("c", 1, 2019, 2019, 3.0, 3.0, None, None), ("d", 0, None, None, None, None, None, None)]

@@ -13,8 +13,8 @@ Exact search without comparing every test row with every training row:
    (distance, training id, label), then a vote: most frequent label, ties to the label
    first in code-point order.
 
-The approximate variant probes only the nearest share of cells (at least enough for k
-rows), an inverted-file search that bounds the candidates per test row.
+The approximate variant probes the nearest cells until they hold ``PROBE_ROWS`` training
+rows: small tables are searched whole, and large ones cost each test row the same.
 """
 
 from __future__ import annotations
@@ -28,10 +28,10 @@ from urnestat.session import materialize
 
 K = 7
 EPS = 1e-9
-# Cells (pivots) grow with the square root of the training rows, within these bounds.
-MIN_PIVOTS, MAX_PIVOTS = 8, 1024
-# Share of the cells, nearest first, that the approximate search probes.
-PROBE_SHARE = 0.25
+# Cells (pivots) grow with the square root of the training rows, from this number.
+MIN_PIVOTS = 8
+# Training rows that the approximate search compares with each test row, nearest cells first.
+PROBE_ROWS = 5000
 
 
 def _vector(features: list[str]) -> Column:
@@ -55,13 +55,13 @@ def _literal(values, cast: str) -> Column:
 
 def knn_predict(train: DataFrame, test: DataFrame, features: list[str], label: str,
                 id_col: str = "code_geo", k: int = K, n_pivots: int | None = None,
-                approximate: bool = False, probe_share: float = PROBE_SHARE,
+                approximate: bool = False, probe_rows: int = PROBE_ROWS,
                 seed: int = 42) -> DataFrame:
     """Predicted label for every test row: ``test`` columns plus ``predicted``."""
     tr = train.select(F.col(id_col).alias("_tid"), F.col(label).alias("_tlabel"),
                       _vector(features).alias("_tv"))
     if n_pivots is None:
-        n_pivots = int(min(MAX_PIVOTS, max(MIN_PIVOTS, math.isqrt(tr.count()))))
+        n_pivots = max(MIN_PIVOTS, math.isqrt(tr.count()))
     order = F.xxhash64(F.lit(seed), "_tid", "_tlabel", "_tv")
     pivot_rows = [list(r["_tv"]) for r in
                   tr.orderBy(order, "_tid", "_tlabel").limit(n_pivots).select("_tv").collect()]
@@ -84,13 +84,11 @@ def knn_predict(train: DataFrame, test: DataFrame, features: list[str], label: s
         (i + 1).alias("cell"), (d - radius[i]).alias("lo"), (d + radius[i]).alias("hi"),
         d.alias("d"), sizes[i].alias("n"))), lambda s: s.getField("n") > 0))
     if approximate:
-        probe_cells = max(1, math.ceil(probe_share * len(stats)))
         near = F.array_sort(F.transform("_cells", lambda s: F.struct(
             s.getField("d").alias("d"), s.getField("cell").alias("cell"), s.getField("n").alias("n"))))
         taken = F.aggregate(near, F.struct(F.lit(0).cast("long").alias("cnt"),
                                            F.array().cast("array<int>").alias("cells")),
-                            lambda acc, s: F.when((acc.getField("cnt") < k)
-                                                  | (F.size(acc.getField("cells")) < probe_cells), F.struct(
+                            lambda acc, s: F.when(acc.getField("cnt") < max(k, probe_rows), F.struct(
                                 (acc.getField("cnt") + s.getField("n")).alias("cnt"),
                                 F.array_append(acc.getField("cells"), s.getField("cell")).alias("cells")
                             )).otherwise(acc))

@@ -104,9 +104,12 @@ def fit_predict(name: str, train: DataFrame, test: DataFrame, features: list[str
         tr = indexer.transform(train).withColumn("features", vec).select("_y", "features")
         tr = tr.persist(StorageLevel.MEMORY_AND_DISK)
         te = test.withColumn("features", vec)
-        svc = LinearSVC(regParam=1.0 / (C * max(n, 1)), maxIter=50, tol=1e-4,
+        svc = LinearSVC(regParam=1.0 / (C * max(n, 1)), maxIter=1000, tol=1e-6,
                         standardization=False, labelCol="_y", featuresCol="features")
-        model = _one_vs_rest(svc, labels).fit(tr)
+        try:
+            model = _one_vs_rest(svc, labels).fit(tr)
+        finally:
+            tr.unpersist()
     else:
         assembler = VectorAssembler(inputCols=features, outputCol="features")
         tr = assembler.transform(indexer.transform(train))

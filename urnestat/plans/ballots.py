@@ -18,6 +18,8 @@ from urnestat.functions.numbers import parse_decimal, rate, truncate_to_long
 from urnestat.functions.text import fold_name, remove_ws
 from urnestat.operators.joins import bounded_broadcast
 from urnestat.operators.rows import drop_repeated_lines
+from urnestat.session import fresh_dir
+from urnestat.sources.files import written
 from urnestat.sources.tables import Tables
 
 COUNT_COLS = ["inscrits", "abstentions", "votants", "blancs", "nuls", "blancs_nuls", "exprimes"]
@@ -410,11 +412,15 @@ def station_turnout_outliers(sheets: DataFrame, year: int = 2022, threshold: flo
 # --- jobs ---------------------------------------------------------------------------------
 
 def clean_commune_ballots_job(spark: SparkSession, root: str) -> DataFrame:
-    return clean_commune_ballots(Tables(spark, root).ballot_sheets())
+    """Clean long results, written partitioned by election year."""
+    return written(clean_commune_ballots(Tables(spark, root).ballot_sheets()),
+                   fresh_dir(spark, "commune_ballots"), ["annee"])
 
 
 def clean_station_ballots_job(spark: SparkSession, root: str) -> DataFrame:
-    return clean_station_ballots(Tables(spark, root).ballot_sheets())
+    """The 2022 results rolled up from polling stations, written as one table."""
+    return written(clean_station_ballots(Tables(spark, root).ballot_sheets()),
+                   fresh_dir(spark, "station_ballots"))
 
 
 def commune_ballot_totals_job(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,8 @@ from urnestat.functions.codes import pad_code
 from urnestat.functions.numbers import parse_decimal, truncate_to_long
 from urnestat.functions.text import collapse_ws, strip_ws, tidy_header_national
 from urnestat.operators.stats import summarize
+from urnestat.session import fresh_dir, materialize
+from urnestat.sources.files import written
 from urnestat.sources.keyed import replace_partitions
 from urnestat.sources.tables import Tables
 
@@ -238,11 +240,17 @@ def read_population_history(spark: SparkSession, path: str) -> DataFrame:
 # --- jobs ---------------------------------------------------------------------------------
 
 def clean_national_census_job(spark: SparkSession, root: str) -> DataFrame:
-    return clean_national_census(Tables(spark, root).census_sheets())
+    """National populations, written as one table per vintage."""
+    national = materialize(clean_national_census(Tables(spark, root).census_sheets()))
+    path = fresh_dir(spark, "national_census")
+    write_national_census(national, path)
+    return spark.read.schema(national.schema).parquet(*[f"{path}/population_{y}" for y in NATIONAL_YEARS])
 
 
 def clean_local_census_job(spark: SparkSession, root: str) -> DataFrame:
-    return clean_local_census(Tables(spark, root).census_sheets())
+    """The latest populations, written as one table."""
+    return written(clean_local_census(Tables(spark, root).census_sheets()),
+                   f"{fresh_dir(spark, 'local_census')}/population_{LOCAL_YEAR}")
 
 
 def census_header_rows_job(spark: SparkSession, root: str) -> DataFrame:

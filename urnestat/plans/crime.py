@@ -15,6 +15,8 @@ from urnestat.functions.numbers import rate
 from urnestat.functions.text import slugify, strip_ws
 from urnestat.operators.rows import top_k
 from urnestat.operators.stats import APPROX_ACCURACY, summarize, with_share
+from urnestat.session import fresh_dir
+from urnestat.sources.files import write_by_period
 from urnestat.sources.keyed import KeyedTable
 from urnestat.sources.tables import Tables
 
@@ -46,7 +48,7 @@ def disclosed(rows: DataFrame, per_year: bool = False) -> DataFrame:
     is_diff = F.lower(F.col("est_diffuse")) == DISCLOSED
     if per_year:
         flags = rows.groupBy("annee").agg((F.count("est_diffuse") > 0).alias("_flagged"))
-        return (rows.join(flags, "annee", "left")
+        return (rows.join(F.broadcast(flags), "annee", "left")
                     .where(~F.col("_flagged") | is_diff).drop("_flagged"))
     flagged = rows.agg((F.count("est_diffuse") > 0).alias("f")).scalar()
     return rows.where(~flagged | is_diff)
@@ -111,20 +113,31 @@ def crime_indicator_slugs(facts: DataFrame) -> DataFrame:
 
 def crime_indicator_pivot(facts: DataFrame, department: str = "59",
                           years: list[int] = CRIME_YEARS) -> DataFrame:
-    """One rate column per indicator, named by its slug; labels are discovered from the
-    data (distinct labels reach the driver as pivot values). Two labels with the same
-    slug get ``_2``, ``_3`` ... suffixes in label order instead of being merged."""
-    detail = crime_indicator_detail(facts, department, years)
-    slugs = {r[0]: r[1] for r in detail.select("indicateur", "indicator_slug").distinct().collect()
-             if r[0] is not None}
-    labels = sorted(slugs)
-    names, seen = {}, {}
-    for lab in labels:
-        s = slugs[lab] or "indicateur"
-        seen[s] = seen.get(s, 0) + 1
-        names[lab] = s if seen[s] == 1 else f"{s}_{seen[s]}"
-    wide = detail.groupBy("code_geo", "annee").pivot("indicateur", labels).agg(F.first("taux"))
-    return wide.select("code_geo", "annee", *[F.col(f"`{lab}`").alias(names[lab]) for lab in labels])
+    """One rate column per indicator slug found in the data (the distinct slugs reach the
+    driver as column names). Labels with the same slug, such as a mis-decoded one and its
+    correct form, are one indicator: their counts are summed before the rate is taken."""
+    rows = kept_rows(facts, department, years).where(F.col("indicateur").isNotNull())
+    rows = rows.withColumn("slug", F.coalesce(F.nullif(slugify(F.col("indicateur")), F.lit("")), F.lit("indicateur")))
+    rates = rows.groupBy("code_geo", "annee", "slug").agg(
+        rate(F.coalesce(F.sum("nombre"), F.lit(0.0)).cast("double"),
+             F.median(F.col("insee_pop").cast("double")), PER).alias("taux"))
+    slugs = sorted(r["slug"] for r in rows.select("slug").distinct().collect())
+    return rates.groupBy("code_geo", F.col("annee").cast("int").alias("annee")).pivot("slug", slugs).agg(F.first("taux"))
+
+
+def crime_rate_trend(totals: DataFrame) -> DataFrame:
+    """Per commune, the first and last known crime rate, their difference and the
+    least-squares slope per year. Years without a rate are left out, not taken as zero."""
+    known = F.col("taux_delinquance").isNotNull()
+    year, value = F.when(known, F.col("annee")), F.col("taux_delinquance")
+    g = totals.groupBy("code_geo").agg(
+        F.count("taux_delinquance").alias("n_years"), F.min(year).alias("first_year"), F.max(year).alias("last_year"),
+        F.min_by("taux_delinquance", year).alias("first_rate"), F.max_by("taux_delinquance", year).alias("last_rate"),
+        F.regr_slope(value, year.cast("double")).alias("slope"))
+    several = F.col("n_years") >= 2
+    return g.select("code_geo", "n_years", "first_year", "last_year", "first_rate", "last_rate",
+                    F.when(several, F.round(F.col("last_rate") - F.col("first_rate"), 2)).alias("change"),
+                    F.when(several, F.bround("slope", 6)).alias("slope_per_year"))
 
 
 def crime_indicator_counts(facts: DataFrame, department: str = "59",
@@ -170,7 +183,11 @@ def _facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crime_totals_job(spark: SparkSession, root: str) -> DataFrame:
-    return crime_totals(_facts(spark, root))
+    """Crime totals, written per year and for all years."""
+    found = crime_totals(_facts(spark, root))
+    path = fresh_dir(spark, "crime")
+    write_by_period(found, path, "annee", CRIME_YEARS)
+    return spark.read.schema(found.schema).parquet(f"{path}/all").select(*found.columns)
 
 
 def approx_crime_totals_job(spark: SparkSession, root: str) -> DataFrame:
@@ -208,7 +225,6 @@ def top_crime_communes_job(spark: SparkSession, root: str) -> DataFrame:
 def crime_totals_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     """Merge every year 2016-2024 as its own batch into a fresh keyed table, merge the
     first batch again (idempotent), and return the resolved table."""
-    from urnestat.session import fresh_dir
     facts = _facts(spark, root)
     table = KeyedTable(spark, fresh_dir(spark, "crime_totals"), ["code_geo", "annee"])
     version = 0
@@ -219,3 +235,8 @@ def crime_totals_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     return table.read().select("code_geo", F.col("annee").cast("int").alias("annee"),
                                "nb_faits_total", "population_insee", "nb_indicateurs",
                                "taux_delinquance")
+
+
+def crime_rate_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trend of every commune over the upserted totals of all years."""
+    return crime_rate_trend(crime_totals_upsert_job(spark, root))

@@ -15,6 +15,7 @@ from urnestat.functions.numbers import rate
 from urnestat.operators.rows import keep_first, nulls_last_key
 from urnestat.operators.stats import APPROX_ACCURACY
 from urnestat.plans import census, crime, features, labour
+from urnestat.session import fresh_dir, materialize
 from urnestat.sources.files import write_table
 from urnestat.sources.tables import Tables
 
@@ -73,7 +74,8 @@ def impute_medians(df: DataFrame, cols: list[str] = IMPUTED, by: str = "annee",
     med = (lambda c: F.percentile_approx(F.col(c).cast("double"), 0.5, APPROX_ACCURACY)) \
         if approximate else (lambda c: F.median(F.col(c).cast("double")))
     stats = df.groupBy(by).agg(*[med(c).alias(f"_med_{c}") for c in cols])
-    out = df.join(stats, by, "left")
+    # One row per election year, so the rows to fill are never shuffled by year.
+    out = df.join(F.broadcast(stats), by, "left")
     out = out.withColumns({c: F.coalesce(F.col(c).cast("double"), F.col(f"_med_{c}")) for c in cols})
     return out.drop(*[f"_med_{c}" for c in cols])
 
@@ -219,7 +221,10 @@ def socio_indicators_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def election_model_dataset_job(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).dataset()
+    """The modelling table, written as training, test and stacked tables."""
+    dataset = materialize(Inputs(spark, root).dataset())
+    paths = write_model_dataset(dataset, fresh_dir(spark, "dataset"))
+    return spark.read.schema(dataset.schema).parquet(paths["all"]).select(*dataset.columns)
 
 
 def join_coverage_job(spark: SparkSession, root: str) -> DataFrame:

@@ -19,8 +19,9 @@ from urnestat.functions.numbers import rate
 from urnestat.functions.text import fold_name
 from urnestat.functions.labels import UNKNOWN
 from urnestat.operators.joins import bounded_broadcast
-from urnestat.plans.ballots import lines, party_lookup
-from urnestat.sources.files import write_table
+from urnestat.plans.ballots import lines, party_lookup, unmapped_candidates
+from urnestat.session import fresh_dir
+from urnestat.sources.files import write_table, written
 from urnestat.sources.tables import Tables
 
 FEATURE_YEARS = [2017, 2022]
@@ -184,7 +185,11 @@ def _inputs(spark: SparkSession, root: str):
 
 
 def commune_election_features_job(spark: SparkSession, root: str) -> DataFrame:
-    return commune_election_features(*_inputs(spark, root))
+    """Commune features, written by election year beside the candidates without a party."""
+    sheets, parties, blocs = _inputs(spark, root)
+    path = fresh_dir(spark, "features")
+    write_table(unmapped_candidates(sheets, parties), f"{path}/unmapped_candidates")
+    return written(commune_election_features(sheets, parties, blocs), f"{path}/features", ["annee"])
 
 
 def candidate_top5_job(spark: SparkSession, root: str) -> DataFrame:

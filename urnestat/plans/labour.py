@@ -9,6 +9,7 @@ from urnestat.functions.codes import pad_code
 from urnestat.functions.numbers import rate
 from urnestat.functions.text import remove_ws
 from urnestat.operators.stats import summarize
+from urnestat.session import fresh_dir
 from urnestat.sources.files import write_by_period
 from urnestat.sources.tables import Tables
 
@@ -63,7 +64,11 @@ def unemployment_summary(rates: DataFrame) -> DataFrame:
 
 
 def unemployment_rates_job(spark: SparkSession, root: str) -> DataFrame:
-    return unemployment_rates(Tables(spark, root).labour_cube())
+    """Unemployment rates, written per year and for all years."""
+    rates = unemployment_rates(Tables(spark, root).labour_cube())
+    path = fresh_dir(spark, "unemployment")
+    write_unemployment(rates, path)
+    return spark.read.schema(rates.schema).parquet(f"{path}/all").select(*rates.columns)
 
 
 def unemployment_summary_job(spark: SparkSession, root: str) -> DataFrame:

@@ -19,8 +19,11 @@ from urnestat.ml.folds import stratified_folds
 from urnestat.ml.models import MODELS, SCALED, fit_predict, importances
 from urnestat.ml.prep import (FEATURES, IDS, LABEL, LEAK_FREE_FEATURES, Prepared, correlations,
                                model_rows, prepare, split)
+from urnestat.operators import profile
+from urnestat.plans.ballots import lines
 from urnestat.plans.dataset import Inputs
 from urnestat.session import materialize
+from urnestat.sources.tables import Tables
 
 N_FOLDS = 5
 # Model fits submitted at the same time (each is a chain of small jobs): at most this
@@ -155,6 +158,53 @@ class ModelSuite:
                            F.try_divide(F.col("n_errors").cast("double"), n).alias("error_share"))
 
 
+def misclassified_communes(suite: ModelSuite, names: DataFrame) -> DataFrame:
+    """Test communes whose winning bloc the best model gets wrong, with their indicators.
+
+    ``names(code_geo, libelle_commune)`` has one row per commune."""
+    best = suite.best_model()
+    wrong = suite.predictions(best).where("actual <> predicted").select("code_geo", "annee", "actual", "predicted")
+    context = ["taux_chomage", "population_mun", "taux_delinquance"]
+    rows = suite.prep.test.withColumnRenamed(LABEL, "actual").select("code_geo", "annee", "actual", *context)
+    # A commune listed twice with the same bloc keeps one set of indicators.
+    rows = rows.dropDuplicates(["code_geo", "annee", "actual"])
+    return (wrong.join(rows, ["code_geo", "annee", "actual"]).join(names, "code_geo", "left")
+            .select(F.lit(best).alias("model"), "code_geo", "libelle_commune", "actual", "predicted",
+                    *[F.col(c).cast("double").alias(c) for c in context]))
+
+
+def _measures(section: str, df: DataFrame, subject: list[str], values: list[str]) -> DataFrame:
+    """Part of a report: one row per subject and measure."""
+    pairs = F.array(*[F.struct(F.lit(v).alias("measure"), F.col(v).cast("double").alias("value")) for v in values])
+    return df.select(F.lit(section).alias("section"),
+                     F.concat_ws(" / ", *[F.col(c).cast("string") for c in subject]).alias("subject"), F.inline(pairs))
+
+
+def model_comparison(dataset: DataFrame, names: DataFrame, n_errors: int = 10) -> DataFrame:
+    """The whole comparison as one report ``(section, subject, measure, value)``: nulls and
+    duplicates of the training and test tables, the leaderboard, a report per class for each
+    model, the importances, and the first errors of the best model with their context."""
+    dataset = materialize(dataset)
+    suite = ModelSuite(dataset)
+    leaderboard = materialize(suite.leaderboard())
+    errors = misclassified_communes(suite, names).orderBy("code_geo", "predicted").limit(n_errors)
+    parts = [
+        _measures("nulls", profile.null_report(dataset, "annee"), ["annee", "column"], ["n_null", "pct_null"]),
+        _measures("duplicates", profile.duplicate_count(dataset, "annee", "code_geo"), ["annee"],
+                  ["n_rows", "dup_code_geo", "dup_rows"]),
+        _measures("leaderboard", leaderboard, ["model"], ["rank", "cv_mean", "cv_std", "test_accuracy", "test_f1_weighted"]),
+        *[_measures("classes", metrics.class_report(suite.predictions(m)).withColumn("model", F.lit(m)), ["model", "label"],
+                    ["precision", "recall", "f1", "support"]) for m in MODELS],
+        _measures("importances", suite.importances(), ["model", "feature"], ["rank", "importance"]),
+        _measures("errors", errors, ["code_geo", "libelle_commune", "actual", "predicted"],
+                  ["taux_chomage", "population_mun", "taux_delinquance"]),
+    ]
+    report = parts[0]
+    for part in parts[1:]:
+        report = report.unionByName(part)
+    return report
+
+
 def label_index(train: DataFrame, test: DataFrame, label: str = LABEL) -> DataFrame:
     """Alphabetical index of the training labels with train and test counts; fails on a
     test label that training never saw."""
@@ -209,6 +259,11 @@ def stratified_folds_job(spark: SparkSession, root: str) -> DataFrame:
     return stratified_folds(p.train, LABEL, N_FOLDS, SEED).select("code_geo", LABEL, "fold")
 
 
+def _commune_names(spark: SparkSession, root: str, year: int = 2022) -> DataFrame:
+    return (lines(Tables(spark, root).ballot_sheets(), years=[year]).groupBy("code_geo")
+            .agg(F.min("libelle_commune").alias("libelle_commune")))
+
+
 def _suite(spark: SparkSession, root: str, features: list[str] = FEATURES) -> ModelSuite:
     return ModelSuite(_dataset(spark, root), features)
 
@@ -277,5 +332,10 @@ def leak_free_models_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_comparison_job(spark: SparkSession, root: str) -> DataFrame:
-    """Whole comparison: audits of the tables, then the leaderboard of the five models."""
-    return _suite(spark, root).leaderboard()
+    """Audits, scores, class reports, importances and errors of the five models."""
+    return model_comparison(_dataset(spark, root), _commune_names(spark, root))
+
+
+def misclassified_communes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every error of the best model with its socio-economic context."""
+    return misclassified_communes(_suite(spark, root), _commune_names(spark, root))

@@ -12,18 +12,20 @@ Layout under ``out``::
     curated/elections/unmapped       candidate spellings without a party
     curated/demographie/...          population per vintage (+ combined), 2021 table
     curated/emploi/...               unemployment per year and all years
-    curated/securite/...             crime totals per year and all years
+    curated/securite/...             crime totals per year and all years, rates per indicator
+    curated/elections/night_2022     current station results of the election-night feed
     final/features                   commune features, by annee
     final/socio                      indicator sets
     final/dataset/{train,test,all}   modelling tables
-    final/models/...                 leaderboard, importances, error analysis
+    final/quick_merge_2017           features with census and unemployment, gaps filled by means
+    final/models/...                 leaderboard, importances, error analysis, whole comparison
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from urnestat.plans import ballots, census, crime, dataset, features, labour
+from urnestat.plans import ballots, census, crime, dataset, features, labour, streams
 from urnestat.plans.models import ModelSuite
 from urnestat.session import fresh_dir
 from urnestat.sources.files import write_by_period, write_table
@@ -54,6 +56,9 @@ def refresh(spark: SparkSession, root: str, out: str, with_models: bool = True,
     save("unmapped_candidates", ballots.unmapped_candidates(sheets, t.candidate_parties()),
          f"{out}/curated/elections/unmapped")
 
+    save("station_results_2022", streams.station_results_stream_job(spark, root),
+         f"{out}/curated/elections/night_2022")
+
     census_sheets = t.census_sheets()
     demo = f"{out}/curated/demographie"
     census.write_national_census(census.clean_national_census(census_sheets), demo)
@@ -72,11 +77,13 @@ def refresh(spark: SparkSession, root: str, out: str, with_models: bool = True,
     write_by_period(crime.crime_totals(t.crime_facts()), securite, "annee", crime.CRIME_YEARS)
     crime_totals = spark.read.parquet(f"{securite}/all")
     written.append(("crime_totals", f"{securite}/all"))
+    save("crime_indicators", crime.crime_indicator_pivot(t.crime_facts()), f"{securite}/indicators")
 
     feats = save("features", features.commune_election_features(
         sheets, t.candidate_parties(), t.party_blocs()), f"{out}/final/features", ["annee"])
     socio = save("socio", dataset.socio_indicators(unemployment, national, local, crime_totals),
                  f"{out}/final/socio")
+    save("quick_merge_2017", dataset.quick_merge_2017(feats, national, unemployment), f"{out}/final/quick_merge_2017")
     ds = dataset.election_model_dataset(dataset.joined_dataset(feats, socio))
     paths = dataset.write_model_dataset(ds, f"{out}/final/dataset")
     written += [(f"dataset_{k}", v) for k, v in paths.items()]

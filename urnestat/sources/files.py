@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
                string_cols: Sequence[str] = ()) -> DataFrame:
@@ -66,23 +69,27 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     return path
 
 
-def write_by_period(df: DataFrame, path: str, col: str, periods: Sequence[int],
-                    fmt: str = "parquet") -> DataFrame:
+def written(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a table and continue from the written copy, with the same columns in the same
+    order (also when there are no rows)."""
+    write_table(df, path, partition_by=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def write_by_period(df: DataFrame, path: str, col: str, periods: Sequence[int]) -> DataFrame:
     """One table per requested period (also when empty) plus one all-periods table.
 
-    The all-periods table is written once, partitioned by ``col``. A requested period
-    without rows gets an empty table with the schema. Returns a report with one row per
-    requested period: rows written and ``ok`` / ``empty``.
+    The all-periods table, ``<path>/all``, is partitioned by ``col``; each ``<path>/<col>_<period>``
+    is made from it. Returns a report with one row per requested period, rows written and
+    ``ok`` / ``empty``; empty periods are also logged.
     """
     spark = df.sparkSession
-    write_table(df, f"{path}/all", fmt, partition_by=[col])
-    written = spark.read.format(fmt).load(f"{path}/all") if fmt != "csv" else \
-        spark.read.option("header", True).csv(f"{path}/all")
-    counts = written.groupBy(col).agg(F.count(F.lit(1)).alias("n_rows"))
-    found = {r[col]: r["n_rows"] for r in counts.collect()}  # one row per period
+    everything = written(df, f"{path}/all", [col])
+    counts = everything.where(F.col(col).isin(list(periods))).groupBy(col).count()
+    found = {r[col]: r["count"] for r in counts.collect()}  # one row per period
     for p in periods:
-        if found.get(p, 0) == 0:
-            empty = spark.createDataFrame([], df.drop(col).schema)
-            write_table(empty, f"{path}/all/{col}={p}", fmt)
-    rows = [(int(p), int(found.get(p, 0)), "ok" if found.get(p, 0) else "empty") for p in periods]
+        write_table(everything.where(F.col(col) == p), f"{path}/{col}_{p}")
+        if not found.get(p):
+            log.warning("no rows for %s %s in %s", col, p, path)
+    rows = [(int(p), int(found.get(p, 0)), "ok" if found.get(p) else "empty") for p in periods]
     return spark.createDataFrame(rows, f"{col} int, n_rows bigint, status string")
