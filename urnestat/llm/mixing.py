@@ -70,7 +70,7 @@ def taken_blocks(blocks: DataFrame, targets: DataFrame) -> DataFrame:
     order = Window.partitionBy("key").orderBy("extra", F.xxhash64(F.lit(SEED), "key", "block"), "block")
     source = Window.partitionBy("key")
     for _ in range(FILL_PASSES):
-        fits = (F.col("extra") == 0) & (F.col("words") <= F.col("missing"))
+        fits = (F.col("extra") == 0) & (F.col("missing") > 0) & (F.col("words") <= F.col("missing"))
         running = F.sum(F.when(fits, F.col("words")).otherwise(0)).over(
             order.rowsBetween(Window.unboundedPreceding, 0))
         rows = (rows.withColumn("now", (fits & (running <= F.col("missing"))).cast("int"))
