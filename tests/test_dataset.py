@@ -49,6 +49,10 @@ def test_quick_merge_fills_numeric_gaps_with_means(inputs):
     assert set(out.annee) == {2017} and out.code_geo.is_unique
     numeric = [c for c in out.columns if c not in ("annee",) and out[c].dtype.kind in "if"]
     assert not out[numeric].isna().any().any()
+    counted = inputs.national.where("annee = 2016 and population_totale is not null").toPandas().code_commune
+    known = out.code_geo.isin(set(counted))
+    mean = out[known].population_totale.mean()
+    assert out[~known].population_totale.tolist() == pytest.approx([mean] * int((~known).sum()))
 
 
 def test_join_coverage_counts(inputs):

@@ -130,3 +130,17 @@ def test_correlations_pairwise_complete(spark):
         want = sub[x].corr(sub[y]) if len(sub) >= 2 and sub[x].std() > 0 and sub[y].std() > 0 else None
         assert (v is None and (want is None or np.isnan(want))) or abs(v - want) < 1e-9, (x, y, v, want)
     assert got[("a", "c")] is None and len(got) == 6
+
+
+def test_logistic_fit_is_the_optimum(spark):
+    rng = np.random.RandomState(3)
+    x, y = rng.normal(size=(120, 2)), rng.randint(3, size=120)
+    x[:, 0] += y
+    rows = spark.createDataFrame([(str(i), "ABC"[k], *map(float, v)) for i, (k, v) in enumerate(zip(y, x))],
+                                 "code_geo string, y string, a double, b double")
+    _, model = fit_predict("logistic", rows, rows, ["a", "b"], "y", ["code_geo"])
+    w = model.coefficientMatrix.toArray()
+    score = np.exp(x @ w.T + model.interceptVector.toArray())
+    error = score / score.sum(axis=1, keepdims=True) - np.eye(3)[y]
+    # Slopes of the summed loss with a penalty of half the squared weights.
+    assert np.abs(error.T @ x + w).max() < 1e-2 and np.abs(error.sum(axis=0)).max() < 1e-2

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from urnestat.plans import crime
 from urnestat.streaming.crime import CrimeStream
-from urnestat.streaming.feed import FeedJobs, station_state
+from urnestat.streaming.feed import FeedJobs, report_times, station_state
 
 
 def rows_of(df):
@@ -40,3 +40,19 @@ def test_station_stream_restarts_and_applies_corrections(spark, scratch):
     communes = {r.code_geo: (r.n_stations, r.votants) for r in jobs.commune_results().collect()}
     totals = want.groupBy("code_geo").agg(F.count(F.lit(1)).alias("n"), F.sum("votants").alias("v"))
     assert communes == {r.code_geo: (r.n, r.v) for r in totals.collect()}
+
+
+def test_quarter_hours_count_a_report_once(spark, scratch):
+    feed = spark.read.parquet(f"{data_dir('odd')}/station_feed.parquet")
+    src = f"{scratch}/feed"
+    jobs = FeedJobs(spark, src + "/*", f"{scratch}/state")
+    # The second delivery repeats every message of the first.
+    for part in (1, 2):
+        feed.write.parquet(f"{src}/part={part}")
+        jobs.run_quarter_hours()
+    reports, stations = {}, {}
+    for start, report, *station in report_times(feed).collect():
+        reports.setdefault(start, set()).update([report] if report is not None else [])
+        stations.setdefault(start, set()).add(tuple(station))
+    assert rows_of(jobs.quarter_hour_results()) == sorted(
+        ((start, len(reports[start]), len(stations[start])) for start in reports), key=str)

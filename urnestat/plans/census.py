@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from urnestat.functions.codes import pad_code
 from urnestat.functions.numbers import parse_decimal, truncate_to_long
 from urnestat.functions.text import collapse_ws, strip_ws, tidy_header_national
+from urnestat.operators.joins import bounded_broadcast
 from urnestat.operators.stats import summarize
 from urnestat.session import fresh_dir, materialize
 from urnestat.sources.files import written
@@ -28,6 +29,8 @@ LOCAL_YEAR = 2021
 HEADER_MARKERS = ["Code région", "Code département", "Nom de la commune"]
 DEFAULT_HEADER_ROW = 8
 LOCAL_HEADER_ROW = 7
+# Sheets whose headers are sent to every task.
+MAX_SHEETS = 100_000
 # Output column -> header label in the national files.
 NATIONAL_COLUMNS = {
     "code_region": "Code région",
@@ -86,13 +89,16 @@ def census_header_rows(sheets: DataFrame) -> DataFrame:
 
 
 def _with_header(rows: DataFrame, headers: DataFrame, tidy) -> DataFrame:
-    """Attach each sheet's header cells (tidied) and keep the rows below the header."""
-    names = (rows.join(headers, ["source_file", "sheet"])
-             .where(F.col("row_idx") == F.col("header_row"))
-             .select("source_file", "sheet", F.transform("cells", tidy).alias("_names")))
-    return (rows.join(headers, ["source_file", "sheet"])
-            .where(F.col("row_idx") > F.col("header_row"))
-            .join(names, ["source_file", "sheet"], "left"))
+    """Attach each sheet's header cells (tidied) and keep the rows below the header.
+
+    There is one header per sheet, so headers are broadcast while their number is bounded: a
+    national workbook is a single key that would otherwise be shuffled into one task."""
+    sheet = ["source_file", "sheet"]
+    headers = bounded_broadcast(headers, MAX_SHEETS)
+    names = (rows.join(headers, sheet).where(F.col("row_idx") == F.col("header_row"))
+             .select(*sheet, F.transform("cells", tidy).alias("_names")))
+    return (rows.join(headers, sheet).where(F.col("row_idx") > F.col("header_row"))
+            .join(bounded_broadcast(names, MAX_SHEETS), sheet, "left"))
 
 
 def _cell(label: str) -> Column:

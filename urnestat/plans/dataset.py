@@ -155,16 +155,11 @@ def quick_merge_2017(feats: DataFrame, national: DataFrame, unemployment: DataFr
                          "population_totale": F.col("population_totale").cast("double")})
     numeric = [fld.name for fld in df.schema.fields
                if fld.dataType.typeName() in ("long", "integer", "double") and fld.name != "annee"]
-    means = df.agg(*[F.avg(c).alias(c) for c in numeric])
-    filled = {}
-    for fld in df.schema.fields:
-        if fld.name not in numeric:
-            continue
-        m = means.select(F.col(fld.name)).scalar()
-        if fld.dataType.typeName() in ("long", "integer"):
-            m = F.when(m.isNotNull(), m.cast("long")).cast(fld.dataType.simpleString())
-        filled[fld.name] = F.coalesce(F.col(fld.name), m)
-    df = df.withColumns(filled).withColumn("annee", F.lit(year))
+    # All means are one row of one subquery; whole-number columns take the truncated mean.
+    types = dict(df.dtypes)
+    df = df.withColumn("_means", df.agg(F.struct(*[F.avg(c).alias(c) for c in numeric])).scalar())
+    df = df.withColumns({c: F.coalesce(F.col(c), F.col("_means").getField(c).cast(types[c])) for c in numeric})
+    df = df.withColumn("annee", F.lit(year))
     return df.select(*features.FEATURE_COLUMNS, "population_municipale", "population_totale",
                      "taux_chomage", "nb_chomeurs", "nb_actifs")
 

@@ -15,12 +15,14 @@ import re
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_SCHEMA = "source_file string, sheet string, row_idx int, cells array<string>"
+ROWS_AT_ONCE = 10_000
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
@@ -94,9 +96,9 @@ def read_workbooks(spark: SparkSession, path_glob: str, sheet: str | None = None
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
             for p, content in zip(pdf["path"], pdf["content"]):
-                rows.extend(decode_xlsx(p.rsplit("/", 1)[-1], bytes(content), sheet))
-            yield pd.DataFrame(rows, columns=["source_file", "sheet", "row_idx", "cells"])
+                rows = decode_xlsx(p.rsplit("/", 1)[-1], bytes(content), sheet)
+                while part := list(islice(rows, ROWS_AT_ONCE)):
+                    yield pd.DataFrame(part, columns=["source_file", "sheet", "row_idx", "cells"])
 
     return files.mapInPandas(decode, ROWS_SCHEMA).withColumn("row_idx", F.col("row_idx").cast("int"))
