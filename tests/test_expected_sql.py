@@ -10,7 +10,7 @@ from tests.conftest import data_dir
 from urnestat.plans.sql import expected_sql
 
 MODULES = ["ballots", "features", "census", "labour", "crime", "dataset", "quality", "models",
-           "streams"]
+           "streams", "election_night"]
 SQL = expected_sql()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from urnestat.plans import crime
 from urnestat.streaming.crime import CrimeStream
-from urnestat.streaming.feed import FeedJobs, report_times, station_state
+from urnestat.streaming.feed import FeedJobs, candidate_tally, report_times, station_state
 
 
 def rows_of(df):
@@ -40,6 +40,7 @@ def test_station_stream_restarts_and_applies_corrections(spark, scratch):
     communes = {r.code_geo: (r.n_stations, r.votants) for r in jobs.commune_results().collect()}
     totals = want.groupBy("code_geo").agg(F.count(F.lit(1)).alias("n"), F.sum("votants").alias("v"))
     assert communes == {r.code_geo: (r.n, r.v) for r in totals.collect()}
+    assert rows_of(jobs.candidate_results()) == rows_of(candidate_tally(want))
 
 
 def test_quarter_hours_count_a_report_once(spark, scratch):

@@ -173,6 +173,17 @@ def misclassified_communes(suite: ModelSuite, names: DataFrame) -> DataFrame:
                     *[F.col(c).cast("double").alias(c) for c in context]))
 
 
+def next_election_forecast(prep: Prepared, winners: DataFrame) -> DataFrame:
+    """The bloc expected to win each test-year commune at the following election.
+
+    The regression learns how a training-year commune's features led to its winner in the
+    test year, ``winners(code_geo, next_winner)``, and is applied one election later."""
+    known = prep.train_z.join(winners.where("next_winner is not null"), "code_geo")
+    forecast, _ = fit_predict("logistic", materialize(known), prep.test_z, prep.usable, "next_winner", IDS)
+    return forecast.select("code_geo", F.col(LABEL).alias("current"), F.col("predicted").alias("forecast"),
+                           F.col("p_predicted").alias("p_forecast"))
+
+
 def _measures(section: str, df: DataFrame, subject: list[str], values: list[str]) -> DataFrame:
     """Part of a report: one row per subject and measure."""
     pairs = F.array(*[F.struct(F.lit(v).alias("measure"), F.col(v).cast("double").alias("value")) for v in values])
@@ -331,6 +342,11 @@ def leak_free_models_job(spark: SparkSession, root: str) -> DataFrame:
     return _suite(spark, root, LEAK_FREE_FEATURES).out_of_time()
 
 
+def next_election_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    winners = Inputs(spark, root).features.where("annee = 2022").select("code_geo", F.col(LABEL).alias("next_winner"))
+    return next_election_forecast(_prepared(spark, root), winners)
+
+
 def model_comparison_job(spark: SparkSession, root: str) -> DataFrame:
     """Audits, scores, class reports, importances and errors of the five models."""
     return model_comparison(_dataset(spark, root), _commune_names(spark, root))

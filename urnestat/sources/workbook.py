@@ -16,6 +16,7 @@ import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 from itertools import islice
+from typing import IO
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +36,29 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
+def _text(item: ET.Element) -> str:
+    """A string item's text: plain or in formatted runs, without phonetic hints. Characters
+    that XML can't hold are written as ``_xHHHH_``."""
+    parts = item.findall("m:t", _NS) + item.findall("m:r/m:t", _NS)
+    return re.sub("_x([0-9A-Fa-f]{4})_", lambda m: chr(int(m[1], 16)), "".join(t.text or "" for t in parts))
+
+
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
     root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t"))
-            for si in root.findall("m:si", _NS)]
+    return [_text(si) for si in root.findall("m:si", _NS)]
+
+
+def _rows(sheet: IO[bytes]) -> Iterator[ET.Element]:
+    """A sheet's row elements, each dropped once it has been used."""
+    data = None
+    for event, element in ET.iterparse(sheet, events=("start", "end")):
+        if event == "start" and element.tag == f"{{{_NS['m']}}}sheetData":
+            data = element
+        elif event == "end" and element.tag == f"{{{_NS['m']}}}row":
+            yield element
+            data.clear()
 
 
 def _sheet_paths(z: zipfile.ZipFile) -> list[tuple[str, str]]:
@@ -61,10 +79,8 @@ def decode_xlsx(name: str, content: bytes, sheet: str | None = None) -> Iterator
         for sheet_name, path in _sheet_paths(z):
             if sheet is not None and sheet_name != sheet:
                 continue
-            root = ET.fromstring(z.read(path))
-            data = root.find("m:sheetData", _NS)
             expected = 0
-            for row in data.findall("m:row", _NS):
+            for row in _rows(z.open(path)):
                 idx = int(row.get("r")) - 1 if row.get("r") else expected
                 while expected < idx:  # rows absent from the XML are empty rows
                     yield name, sheet_name, expected, []
@@ -74,7 +90,7 @@ def decode_xlsx(name: str, content: bytes, sheet: str | None = None) -> Iterator
                     col = _column_index(c.get("r")) if c.get("r") else pos
                     kind = c.get("t")
                     if kind == "inlineStr":
-                        val = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
+                        val = _text(c.find("m:is", _NS))
                     else:
                         v = c.find("m:v", _NS)
                         if v is None or v.text is None:
