@@ -1,6 +1,7 @@
 """Whole jobs on the smallest tables: what they write and report."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +31,15 @@ def test_written_tables_hold_the_rows(spark, job, rows):
     assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
 
 
+def test_modelling_table_is_built_once_per_input(spark, scratch):
+    root = shutil.copytree(ROOT, f"{scratch}/raw")
+    files = lambda: sorted(dataset.model_table(spark, root).inputFiles())
+    first = files()
+    assert first and files() == first
+    os.utime(f"{root}/party_blocs.parquet", (1, 1))
+    assert not set(files()) & set(first)
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "sf0.01"])
 def test_approximate_neighbours_agree_with_exact_ones(spark, name):
     root = os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -7,6 +7,7 @@ Elections are paired with the indicators of a fixed earlier period (2017 with 20
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -211,15 +212,41 @@ class Inputs:
         return election_model_dataset(self.joined())
 
 
+# Folder and schema of the modelling tables that this process has written, by session and
+# input files.
+_written: dict[tuple, tuple] = {}
+RAW_TABLES = ["ballot_sheets", "candidate_parties", "party_blocs", "labour_cube", "census_sheets", "crime_facts"]
+
+
+def _input_files(spark: SparkSession, root: str) -> tuple:
+    """Number and digest of the names, sizes and times of the raw tables' files."""
+    tables = Tables(spark, root)
+    files = spark.read.format("binaryFile").load([tables.path(t) for t in RAW_TABLES])
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
+def model_table(spark: SparkSession, root: str, rebuild: bool = False) -> DataFrame:
+    """The modelling table, written as training, test and stacked tables. Later calls of the
+    session read the written table for as long as the input files stay the same."""
+    key = (spark.sparkContext.applicationId, root, *_input_files(spark, root))
+    if key in _written and not rebuild:
+        path, schema = _written[key]
+        try:
+            return spark.read.schema(schema).parquet(path).select(*schema.names)
+        except AnalysisException:  # the written folder has been cleared since
+            pass
+    dataset = materialize(Inputs(spark, root).dataset())
+    _written[key] = write_model_dataset(dataset, fresh_dir(spark, "dataset"))["all"], dataset.schema
+    return model_table(spark, root)
+
+
 def socio_indicators_job(spark: SparkSession, root: str) -> DataFrame:
     return Inputs(spark, root).socio()
 
 
 def election_model_dataset_job(spark: SparkSession, root: str) -> DataFrame:
-    """The modelling table, written as training, test and stacked tables."""
-    dataset = materialize(Inputs(spark, root).dataset())
-    paths = write_model_dataset(dataset, fresh_dir(spark, "dataset"))
-    return spark.read.schema(dataset.schema).parquet(paths["all"]).select(*dataset.columns)
+    """The modelling table, built and written anew."""
+    return model_table(spark, root, rebuild=True)
 
 
 def join_coverage_job(spark: SparkSession, root: str) -> DataFrame:

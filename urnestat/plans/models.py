@@ -21,7 +21,7 @@ from urnestat.ml.prep import (FEATURES, IDS, LABEL, LEAK_FREE_FEATURES, Prepared
                                model_rows, prepare, split)
 from urnestat.operators import profile
 from urnestat.plans.ballots import lines
-from urnestat.plans.dataset import Inputs
+from urnestat.plans.dataset import Inputs, model_table
 from urnestat.session import materialize
 from urnestat.sources.tables import Tables
 
@@ -232,13 +232,9 @@ def label_index(train: DataFrame, test: DataFrame, label: str = LABEL) -> DataFr
 
 # --- jobs ---------------------------------------------------------------------------------
 
-def _dataset(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).dataset()
-
-
 def _model_rows(spark: SparkSession, root: str) -> DataFrame:
     """De-duplicated model rows, written once to the checkpoint folder."""
-    return materialize(model_rows(_dataset(spark, root)))
+    return materialize(model_rows(model_table(spark, root)))
 
 
 def _prepared(spark: SparkSession, root: str, features: list[str] = FEATURES) -> Prepared:
@@ -256,7 +252,7 @@ def standardized_features_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_correlations_job(spark: SparkSession, root: str) -> DataFrame:
-    train, _ = split(model_rows(_dataset(spark, root)))
+    train, _ = split(model_rows(model_table(spark, root)))
     return correlations(train)
 
 
@@ -276,7 +272,7 @@ def _commune_names(spark: SparkSession, root: str, year: int = 2022) -> DataFram
 
 
 def _suite(spark: SparkSession, root: str, features: list[str] = FEATURES) -> ModelSuite:
-    return ModelSuite(_dataset(spark, root), features)
+    return ModelSuite(model_table(spark, root), features)
 
 
 def knn_bloc_job(spark: SparkSession, root: str) -> DataFrame:
@@ -349,7 +345,7 @@ def next_election_forecast_job(spark: SparkSession, root: str) -> DataFrame:
 
 def model_comparison_job(spark: SparkSession, root: str) -> DataFrame:
     """Audits, scores, class reports, importances and errors of the five models."""
-    return model_comparison(_dataset(spark, root), _commune_names(spark, root))
+    return model_comparison(model_table(spark, root), _commune_names(spark, root))
 
 
 def misclassified_communes_job(spark: SparkSession, root: str) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from urnestat.functions.codes import pad_code
 from urnestat.functions.text import remove_ws
 from urnestat.operators import profile
-from urnestat.plans.dataset import Inputs
-from urnestat.session import materialize
+from urnestat.plans.dataset import model_table
 from urnestat.sources.tables import Tables
 
 
@@ -32,20 +31,20 @@ def commune_key_crosswalk_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def column_profile_job(spark: SparkSession, root: str) -> DataFrame:
-    return profile.column_profile(materialize(Inputs(spark, root).dataset()), "annee")
+    return profile.column_profile(model_table(spark, root), "annee")
 
 
 def approx_column_quartiles_job(spark: SparkSession, root: str) -> DataFrame:
-    return profile.approx_quartiles(Inputs(spark, root).dataset(), "annee")
+    return profile.approx_quartiles(model_table(spark, root), "annee")
 
 
 def null_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return profile.null_report(Inputs(spark, root).dataset(), "annee")
+    return profile.null_report(model_table(spark, root), "annee")
 
 
 def null_patterns_job(spark: SparkSession, root: str) -> DataFrame:
-    return profile.null_patterns(Inputs(spark, root).dataset(), "annee")
+    return profile.null_patterns(model_table(spark, root), "annee")
 
 
 def duplicate_count_job(spark: SparkSession, root: str) -> DataFrame:
-    return profile.duplicate_count(Inputs(spark, root).dataset(), "annee", "code_geo")
+    return profile.duplicate_count(model_table(spark, root), "annee", "code_geo")
