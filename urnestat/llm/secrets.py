@@ -1,6 +1,7 @@
 """Secret scanning with a random forest that removes false positives.
 
-Long runs of key-like characters are candidates. Each is described by its length, its changes
+Candidates are all values assigned to a credential's name, runs that begin like an issued key,
+and other long runs of key-like characters. Each is described by its length, its changes
 between letters and digits, how much of it is made of ordinary words, the path of its
 document and the words before it. A forest fitted on labelled findings decides; its trees
 are evaluated as column expressions beside the text, so no text is shuffled.
@@ -19,27 +20,55 @@ from urnestat.session import materialize
 from urnestat.sources.tables import Tables
 
 KEY_CHARS = "A-Za-z0-9+/_-"
-# At least 16 such characters in a run, with a digit among them.
-CANDIDATE = f"(?<![{KEY_CHARS}])(?=[A-Za-z+/_-]*+[0-9])[{KEY_CHARS}]{{16,}}={{0,2}}"
 CONTEXT_CHARS = 48
+NAME_CHARS = 256
 MASK = "[SECRET]"
 
 # Words of placeholders, paths and identifiers, which real keys are not made of.
 ORDINARY_WORDS = ("account", "admin", "article", "change", "class", "client", "config", "data", "default", "demo",
-                  "dummy", "example", "file", "image", "index", "key", "local", "name", "number", "page", "pass",
-                  "password", "path", "placeholder", "public", "sample", "secret", "server", "session", "test",
-                  "token", "user", "value", "version", "your")
-CREDENTIAL_WORDS = "api.?key|access.?key|auth|bearer|credential|passw|private.?key|pwd|secret|token"
+                  "dummy", "example", "false", "file", "image", "index", "key", "local", "name", "none", "null",
+                  "number", "page", "pass", "password", "path", "placeholder", "public", "sample", "secret", "server",
+                  "session", "string", "test", "token", "true", "undefined", "user", "value", "version", "your")
+CREDENTIAL_WORDS = ("api.?key|access.?key|auth(?!ors?(?![a-z]))|bearer|credential|passphrase|passw|private.?key|pwd|"
+                    "secret(?!ar)|token")
 TEST_PATHS = r"(^|[/_.-])(docs?|examples?|fixtures?|mocks?|samples?|tests?)([/_.-]|$)"
 # How issued keys of well-known services begin.
-ISSUED_KEYS = "^(AKIA|ASIA|AIza|ghp_|gho_|ghs_|github_pat_|glpat-|sk-|sk_live_|rk_live_|xox[abprs]-)"
+ISSUED_KEYS = "(?:AKIA|ASIA|AIza|ghp_|gho_|ghs_|github_pat_|glpat-|sk-|sk_live_|rk_live_|xox[abprs]-)"
+# A whole issued key; sk- also begins names in lower case.
+WHOLE_KEY = f"(?<![A-Za-z0-9]){ISSUED_KEYS}(?![a-z_-]*+(?![{KEY_CHARS}]))[{KEY_CHARS}]{{16}}"
+
+# What stands before an assigned value: a name with a credential's word in it, a sign such as
+# = or :, perhaps a type, an opening quote (group 2) and an authentication scheme. The
+# possessive repeats keep the search linear in the text.
+_NAME = r"(?:(?i:api|access|private) )?+[A-Za-z0-9_.-]++\\?[\"'`]?[\])]?[ \t]{0,16}+"
+_SCHEME = "(?i:bearer|basic|digest|token)[ ]{1,4}"
+ASSIGNMENT = (rf"(?<![A-Za-z0-9_.-])(?={_NAME}[:=>])(?=[A-Za-z0-9_. -]*?(?i:{CREDENTIAL_WORDS})){_NAME}"
+              r"(?::[ ]?(?:str|string|String|bytes|Optional\[str\])[ ]?=|[:=]{1,3}+>?|>)[ \t]{0,16}+"
+              rf"(?:[bfruBFRU]{{1,2}}(?=[\"']))?+(\\?[\"'`])?+(?:{_SCHEME})?+")
+# Up to the closing quote; without quotes up to a space, the next setting or closing punctuation.
+ASSIGNED_VALUE = (rf"(?:(?<=[\"'`](?:{_SCHEME})?)(?:(?!\2)(?:\\.|[^\n]))++(?=\2)"
+                  r"|(?:(?![&,;][A-Za-z0-9_.-]++=|</|[.,;)\]}]{1,4}+(?:[\s\"'`]|$))[^\s\"'`])++)")
+# Group 1 is what stands before an assigned value. Other runs are issued keys, or have at
+# least 16 characters with a digit among them.
+CANDIDATE = (f"(?<![A-Za-z0-9])(?:({ASSIGNMENT}){ASSIGNED_VALUE}|{ISSUED_KEYS}[{KEY_CHARS}]++={{0,2}}"
+             f"|(?<![{KEY_CHARS}])(?=[A-Za-z+/_-]*+[0-9])[{KEY_CHARS}]{{16,}}={{0,2}})")
+
+# Values that name, compute or describe something: placeholders, addresses, paths and sentences,
+PLAIN = (r"^(?:\$[({]|\$[A-Z_]+$|\{\{|<.*>$|%[sd({]|[*.xX]+$|[a-z]+://[^@]*$|(?:~|\.{1,2})?/(?:[a-z._-]+/)+|\D*\s\D*$)")
+# and without quotes also calls and dotted names;
+PLAIN_CODE = r"^(?:[A-Za-z_][A-Za-z0-9_.]*[(\[]|[A-Za-z_]{1,30}(?:\.[A-Za-z_]{1,30})+$)"
+# after a colon also single words, and numbers unless a password is set.
+PLAIN_WORD, PLAIN_NUMBER = "^[A-Za-z][a-z]{0,14}$", "^[0-9.,%-]+$"
 
 TREES = 20
 DEPTH = 6
 # Labelled findings of each kind that the forest is fitted on, chosen by hash.
 MAX_FINDINGS = 10_000
+# Rarer kinds are repeated up to this number, so that no tree's random sample misses them.
+LEAST_FINDINGS = 200
 LEAST_VOTES = 0.5
-FEATURES = ("length", "digits", "changes", "variety", "ordinary", "test_path", "credential", "assigned")
+FEATURES = ("length", "digits", "changes", "variety", "ordinary", "test_path", "credential", "assigned", "issued",
+            "plain")
 
 
 def _describe(value: Column, before: Column, path: Column) -> Column:
@@ -49,24 +78,36 @@ def _describe(value: Column, before: Column, path: Column) -> Column:
     plain = F.length(F.regexp_replace(lower, "|".join(sorted(ORDINARY_WORDS, key=len, reverse=True)), ""))
     near = F.right(before, F.lit(CONTEXT_CHARS))
     flag = lambda condition: F.coalesce(condition, F.lit(False)).cast("double")
+    given = F.right(before, F.lit(NAME_CHARS)).rlike(f"{ASSIGNMENT}$")
+    bare = ~near.rlike(f"[\"'`]$|{_SCHEME}$")
+    plain_value = (value.rlike(PLAIN) | (bare & value.rlike(PLAIN_CODE))
+                   | (bare & near.rlike("[:>]\\s*$") & value.rlike(PLAIN_WORD))
+                   | (value.rlike(PLAIN_NUMBER) & ~near.rlike("(?i)(passw|pwd)[^\\n]{0,24}$")))
     return F.struct(
         value.alias("value"), length.cast("double").alias("length"),
         (F.regexp_count(value, F.lit("[0-9]")) / length).alias("digits"), (changes / length).alias("changes"),
         (F.size(F.array_distinct(F.split(value, ""))) / F.sqrt(length)).alias("variety"),
         (1 - plain / length).alias("ordinary"), flag(F.lower(path).rlike(TEST_PATHS)).alias("test_path"),
-        flag(near.rlike(f"(?i)({CREDENTIAL_WORDS})[^\\n]{{0,24}}$")).alias("credential"),
-        flag(near.rlike("[:=]\\s*[\"'`]?$")).alias("assigned"))
+        flag(given | near.rlike(f"(?i)({CREDENTIAL_WORDS})[^\\n]{{0,24}}$")).alias("credential"),
+        flag(given | near.rlike("[:=]\\s*[\"'`]?$")).alias("assigned"),
+        flag(value.rlike(WHOLE_KEY)).alias("issued"), flag(plain_value).alias("plain"))
 
 
 def with_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """``(doc, parts, candidates)``: each row, the text between its candidates, and the
     candidates with their features. Null texts have neither."""
     text, where = F.col("text"), F.col(path) if path in docs.columns else F.lit(None).cast("string")
-    has = text.rlike(CANDIDATE)
-    return (docs.select(F.struct(*docs.columns).alias("doc"), text.alias("text"), where.alias("path"))
-            .select("doc", "path", F.when(has, F.split("text", CANDIDATE, -1)).otherwise(F.array("text")).alias("parts"),
-                    F.when(has, F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))
-                    .otherwise(F.array().cast("array<string>")).alias("values"))
+    has = F.size("found") > 0
+    return (docs.select(F.struct(*docs.columns).alias("doc"), text.alias("text"), where.alias("path"),
+                        F.coalesce(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), F.array().cast("array<string>")).alias("found"))
+            # Most texts have no candidate and are searched only once.
+            .select("doc", "path", "found", F.when(has, F.split("text", CANDIDATE, -1)).otherwise(F.array("text")).alias("parts"),
+                    F.when(has, F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(1)))
+                    .otherwise(F.array().cast("array<string>")).alias("names"))
+            # A name before a value is no part of the value.
+            .select("doc", "path", F.zip_with("parts", "names", lambda part, name: F.concat(part, F.coalesce(name, F.lit(""))))
+                    .alias("parts"), F.zip_with("found", "names", lambda found, name: F.substr(found, F.length(name) + 1))
+                    .alias("values"))
             .select("doc", "parts", F.filter(
                 F.zip_with("values", "parts", lambda value, before: _describe(value, before, F.col("path"))),
                 lambda c: c["value"].isNotNull()).alias("candidates")))
@@ -75,19 +116,28 @@ def with_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
 def label_findings(findings: DataFrame) -> DataFrame:
     """``findings`` (features and value) with a ``label`` for corpora without reviewed ones:
     issued keys of known services, and varied values assigned to a credential's name."""
-    assigned = "credential = 1 and assigned = 1 and test_path = 0 and digits between 0.1 and 0.9 and variety >= 1.2 and ordinary < 0.3"
-    return findings.withColumn("label", (F.col("value").rlike(ISSUED_KEYS) | F.expr(assigned)).cast("double"))
+    assigned = "credential = 1 and assigned = 1 and test_path = 0 and plain = 0 and variety >= 1.2 and ordinary < 0.3"
+    return findings.withColumn("label", F.expr(f"issued = 1 or ({assigned})").cast("double"))
+
+
+def choose_findings(labelled: DataFrame, max_findings: int = MAX_FINDINGS) -> DataFrame:
+    """At most ``max_findings`` of each label, in the order of the values' hashes."""
+    order = F.xxhash64("value")
+    kinds = [labelled.where(F.col("label") == kind).orderBy(order, *FEATURES).limit(max_findings) for kind in (0.0, 1.0)]
+    return kinds[0].unionByName(kinds[1])
 
 
 def fit_forest(labelled: DataFrame, max_findings: int = MAX_FINDINGS) -> str:
     """A SQL expression over a candidate ``c``: the share of the trees that take it for a
     secret. With findings of one kind only, or none, it is constant."""
-    order = F.xxhash64("value")
-    kinds = [labelled.where(F.col("label") == kind).orderBy(order, *FEATURES).limit(max_findings) for kind in (0.0, 1.0)]
-    sample = materialize(kinds[0].unionByName(kinds[1]))
-    present = {r["label"] for r in sample.select("label").distinct().collect()}
+    sample = materialize(choose_findings(labelled, max_findings))
+    kinds = sample.groupBy("label", "issued").count().collect()
+    present = {r["label"] for r in kinds}
     if len(present) < 2:
         return str(float(1.0 in present))
+    times = F.coalesce(*[F.when((F.col("label") == r["label"]) & (F.col("issued") == r["issued"]),
+                                F.lit(-(-LEAST_FINDINGS // r["count"]))) for r in kinds])
+    sample = sample.withColumn("time", F.explode(F.sequence(F.lit(1), times)))
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample)
     model = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=3, featureSubsetStrategy="sqrt").fit(rows)
     return "(" + " + ".join(_tree_sql(tree.toDebugString) for tree in model.trees) + f") / {float(len(model.trees))}D"
