@@ -121,8 +121,8 @@ def label_findings(findings: DataFrame) -> DataFrame:
 
 
 def choose_findings(labelled: DataFrame, max_findings: int = MAX_FINDINGS) -> DataFrame:
-    """At most ``max_findings`` of each label, in the order of the values' hashes."""
-    order = F.xxhash64("value")
+    """At most ``max_findings`` different ones of each label, in the order of the values' hashes."""
+    order, labelled = F.xxhash64("value"), labelled.select("label", "value", *FEATURES).distinct()
     kinds = [labelled.where(F.col("label") == kind).orderBy(order, *FEATURES).limit(max_findings) for kind in (0.0, 1.0)]
     return kinds[0].unionByName(kinds[1])
 
