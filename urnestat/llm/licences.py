@@ -1,7 +1,7 @@
 """Licence detection with a positional index of rare licence words.
 
-For each document the licence words with the highest inverse document frequency are looked
-up in an index of licence notices. Each hit votes for a notice at the place where it would
+For each document and notice, the notice's words with the highest inverse document frequency
+are looked up in an index of licence notices. Each hit votes for a notice at the place where it would
 have to start; votes that agree on notice and place show that the words stand as they do in
 the notice. A licence is reported when enough of its rare words agree and its key phrase is
 there as well. Everything is a column expression of one row: no text is shuffled.
@@ -31,6 +31,7 @@ NOTICES = {
 }
 # Phrases that are labelled wherever they stand.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+# Words looked up for each notice.
 RARE_WORDS = 8
 LEAST_AGREEMENT = 0.5
 
@@ -68,32 +69,36 @@ def _agreements(text: Column, frequencies: dict[str, int]) -> Column:
     entries = {w: [f"named_struct('label', '{label}', 'at', {i})" for label, (_, notice) in NOTICES.items()
                    for i, word in enumerate(notice.split()) if word == w] for w in rarest}
     index = F.expr("map(" + ", ".join(f"'{w}', array({', '.join(e)})" for w, e in entries.items()) + ")")
-    notices = F.expr("array(" + ", ".join(f"named_struct('label', '{label}', 'words', {_literal(notice.split())})"
-                                          for label, (_, notice) in NOTICES.items()) + ")")
+    notices = F.expr("array(" + ", ".join(
+        f"named_struct('label', '{label}', 'words', {_literal(notice.split())}, 'rarest', "
+        f"{_literal(w for w in rarest if w in notice.split())})" for label, (_, notice) in NOTICES.items()) + ")")
 
     def votes(words: Column, rare: Column) -> Column:
         places = F.transform(words, lambda w, i: F.when(F.array_contains(rare, w), F.transform(
-            F.try_element_at(index, w), lambda p: F.struct(p["label"].alias("label"), (i - p["at"]).alias("place")))))
+            F.try_element_at(index, w), lambda p: F.struct(p["label"].alias("label"), (i - p["at"]).alias("place"), w.alias("word")))))
         return F.array_sort(F.flatten(F.filter(places, lambda p: p.isNotNull())))
 
-    def longest_run(sorted_votes: Column, label: Column) -> Column:
+    def longest_run(sorted_votes: Column, notice: Column) -> Column:
         start = F.struct(F.lit(None).cast("int").alias("place"), F.lit(0).alias("run"), F.lit(0).alias("best"))
 
         def step(state: Column, vote: Column) -> Column:
             run = F.when(state["place"] == vote["place"], state["run"] + 1).otherwise(1)
             return F.struct(vote["place"].alias("place"), run.alias("run"), F.greatest(state["best"], run).alias("best"))
 
-        return F.aggregate(F.filter(sorted_votes, lambda v: v["label"] == label), start, step, lambda state: state["best"])
+        return F.aggregate(F.filter(sorted_votes, lambda v: (
+            v["label"] == notice["label"]) & F.array_contains(notice["rare"], v["word"])), start, step, lambda state: state["best"])
 
-    def agreed(words: Column, rare: Column) -> Column:
-        return _let(votes(words, rare), lambda found: F.transform(notices, lambda n: F.struct(
+    def agreed(words: Column, looked_up: Column) -> Column:
+        every = F.array_distinct(F.flatten(looked_up["rare"]))
+        return _let(votes(words, every), lambda found: F.transform(looked_up, lambda n: F.struct(
             n["label"].alias("label"),
-            (longest_run(found, n["label"]) / F.greatest(F.lit(1), F.size(F.filter(
-                n["words"], lambda w: F.array_contains(rare, w))))).alias("agreement"))))
+            (longest_run(found, n) / F.greatest(F.lit(1), F.size(F.filter(
+                n["words"], lambda w: F.array_contains(n["rare"], w))))).alias("agreement"))))
 
     words = F.transform(F.regexp_extract_all(text, F.lit(f"{WORD}+"), F.lit(0)), lambda w: F.lower(w))
-    return _let(words, lambda w: _let(F.slice(F.array_intersect(F.expr(_literal(rarest)), w), 1, RARE_WORDS),
-                                      lambda rare: agreed(w, rare)))
+    return _let(words, lambda w: _let(F.transform(notices, lambda n: F.struct(
+        n["label"].alias("label"), n["words"].alias("words"),
+        F.slice(F.array_intersect(n["rarest"], w), 1, RARE_WORDS).alias("rare"))), lambda looked_up: agreed(w, looked_up)))
 
 
 def scan_licences(docs: DataFrame, frequencies: dict[str, int] | None = None) -> DataFrame:
