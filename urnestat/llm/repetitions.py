@@ -13,10 +13,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 LEAST_WORDS = 24
 LEAST_TURNS = 3
@@ -25,7 +25,8 @@ WORDS_AT_ONCE = 1 << 18
 # Suffixes that are looked up at once.
 SUFFIXES_AT_ONCE = 1 << 21
 
-RUNS = "array<struct<start:bigint,length:bigint,period:bigint>>"
+RUN = pa.struct({"start": pa.int64(), "length": pa.int64(), "period": pa.int64()})
+FOUND = pa.schema({"doc_id": pa.int64(), "n_words": pa.int64(), "runs": pa.list_(RUN), "collapsed": pa.string()})
 
 
 def suffix_array(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -176,15 +177,14 @@ def repetitions(docs: DataFrame) -> DataFrame:
     runs. Each row is searched by itself: repeated rows and null ids give a row each, and
     other columns are left out.
     """
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, words = [], [(text or "").encode().split() for text in batch["text"]]
+            rows, words = [], [(text or "").encode().split() for text in batch["text"].to_pylist()]
             cuts = np.cumsum([len(w) for w in words]) // WORDS_AT_ONCE
             for cut in np.unique(cuts):
                 some = np.flatnonzero(cuts == cut)
                 rows += _search(words[some[0]:some[-1] + 1])
-            out = pd.DataFrame(rows, columns=["n_words", "runs", "collapsed"])
-            out.insert(0, "doc_id", batch["doc_id"].to_numpy())
-            yield out
+            found = zip(*rows) if rows else [[]] * 3
+            yield pa.record_batch([batch["doc_id"], *[pa.array(c, t) for c, t in zip(found, FOUND.types[1:])]], FOUND)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(search, f"doc_id long, n_words long, runs {RUNS}, collapsed string")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, from_arrow_schema(FOUND))
