@@ -16,6 +16,7 @@ from urnestat.functions.text import slugify, strip_ws
 from urnestat.operators.rows import top_k
 from urnestat.operators.stats import APPROX_ACCURACY, summarize, with_share
 from urnestat.session import fresh_dir
+from urnestat.sources.delimited import read_records
 from urnestat.sources.files import write_by_period
 from urnestat.sources.keyed import KeyedTable
 from urnestat.sources.tables import Tables
@@ -24,6 +25,15 @@ CRIME_YEARS = [2016, 2022]
 ALL_CRIME_YEARS = list(range(2016, 2025))
 DISCLOSED = "diff"
 PER = 1000.0
+FACTS = {"codgeo_2025": "string", "annee": "int", "indicateur": "string", "unite_de_compte": "string", "secteur": "string",
+         "nombre": "double", "taux_pour_mille": "double", "est_diffuse": "string", "insee_pop": "double", "insee_pop_millesime": "int"}
+# The commune code's column is named after the year of the code list.
+CODE_HEADERS = ("codgeo", "cod_geo")
+
+
+def read_crime_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """The records of raw crime files (path to encoding), with the text of broken lines."""
+    return read_records(spark, files, FACTS, {"codgeo_2025": CODE_HEADERS})
 
 
 def crime_code_geo(col: Column) -> Column:
