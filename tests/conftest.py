@@ -22,3 +22,11 @@ def spark():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="urnestat-test-")
+
+
+@pytest.fixture()
+def many_partitions(spark):
+    """Small tables stay in as many partitions as large ones."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

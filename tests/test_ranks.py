@@ -5,7 +5,7 @@ import random
 from urnestat.operators.ranks import numbered
 
 
-def test_positions_in_groups(spark):
+def test_positions_in_groups(spark, many_partitions):
     rng = random.Random(3)
     rows = [(rng.choice([None, "a", "a", "a", "b"]), rng.choice([None, 1, 2, 3, 50]), i) for i in range(3000)]
     # One key and one value hold most rows, so that several partitions share a group.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from urnestat.functions.labels import encode_bloc, map_values
 from urnestat.functions.numbers import rate
+from urnestat.operators.quantiles import quantiles, value_counts, with_quantiles
 from urnestat.operators.rows import keep_first, nulls_last_key
 from urnestat.operators.stats import APPROX_ACCURACY
 from urnestat.plans import census, crime, features, labour
@@ -69,14 +70,20 @@ def joined_dataset(feats: DataFrame, socio: DataFrame) -> DataFrame:
                            "population_tot": F.col("population_tot").cast("double")})
 
 
-def impute_medians(df: DataFrame, cols: list[str] = IMPUTED, by: str = "annee",
-                   approximate: bool = False) -> DataFrame:
-    """Fill nulls with the group's median (one small aggregate joined back per group)."""
-    med = (lambda c: F.percentile_approx(F.col(c).cast("double"), 0.5, APPROX_ACCURACY)) \
-        if approximate else (lambda c: F.median(F.col(c).cast("double")))
-    stats = df.groupBy(by).agg(*[med(c).alias(f"_med_{c}") for c in cols])
+def _long(df: DataFrame, cols: list[str], by: str) -> DataFrame:
+    """One row per group, column and value."""
+    return df.select(by, F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols])))
+
+
+def impute_medians(df: DataFrame, cols: list[str] = IMPUTED, by: str = "annee") -> DataFrame:
+    """Fill nulls with the median of their group. ``df`` is written first, since it is read
+    once for the medians and once to be filled."""
+    df = materialize(df)
+    medians = (quantiles(value_counts(_long(df, cols, by), [by, "column"], "value"), [0.5])
+               .groupBy(F.col("group")[by].alias(by))
+               .agg(*[F.max(F.when(F.col("group.column") == c, F.col("quantiles")[0])).alias(f"_med_{c}") for c in cols]))
     # One row per election year, so the rows to fill are never shuffled by year.
-    out = df.join(F.broadcast(stats), by, "left")
+    out = df.join(F.broadcast(medians), by, "left")
     out = out.withColumns({c: F.coalesce(F.col(c).cast("double"), F.col(f"_med_{c}")) for c in cols})
     return out.drop(*[f"_med_{c}" for c in cols])
 
@@ -121,20 +128,23 @@ def join_coverage(joined: DataFrame) -> DataFrame:
                     rate(F.col("missing_population"), F.col("n_rows")).alias("pct_missing_population"))
 
 
-def imputation_medians(joined: DataFrame, approximate: bool = False) -> DataFrame:
-    aggs = []
-    for c in IMPUTED:
-        v = F.col(c).cast("double")
-        m = F.percentile_approx(v, 0.5, APPROX_ACCURACY) if approximate else F.median(v)
-        aggs += [F.count(v).alias(f"{c}__n"), m.alias(f"{c}__m"),
-                 F.count(F.when(v.isNull(), F.lit(1))).alias(f"{c}__f")]
-    # A year without values has no median, so none of its null cells is filled.
-    g = joined.groupBy("annee").agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"{c}__n").alias("n_values"),
-                              F.col(f"{c}__m").cast("double").alias("median"),
-                              F.when(F.col(f"{c}__n") > 0, F.col(f"{c}__f")).otherwise(F.lit(0))
-                              .cast("bigint").alias("n_filled")) for c in IMPUTED])
-    return g.select("annee", F.inline(rows))
+def imputation_medians(joined: DataFrame) -> DataFrame:
+    """The medians that fill each election's gaps, and how many cells take them. A year
+    without values has no median, so none of its null cells is filled."""
+    counts = value_counts(_long(joined, IMPUTED, "annee"), ["annee", "column"], "value")
+    n = lambda test: F.coalesce(F.sum(F.when(test, F.col("n"))), F.lit(0))
+    groups = counts.groupBy("group").agg(n(F.col("value").isNotNull()).alias("n_values"), n(F.col("value").isNull()).alias("nulls"))
+    return with_quantiles(groups, counts, [0.5]).select(
+        "group.*", "n_values", F.col("quantiles")[0].alias("median"),
+        F.when(F.col("n_values") > 0, F.col("nulls")).otherwise(0).alias("n_filled"))
+
+
+def approx_imputation_medians(joined: DataFrame) -> DataFrame:
+    """The same from one pass with quantile sketches."""
+    v = F.col("value")
+    found = _long(joined, IMPUTED, "annee").groupBy("annee", "column").agg(
+        F.count(v).alias("n_values"), F.percentile_approx(v, 0.5, APPROX_ACCURACY).alias("median"), F.count_if(v.isNull()).alias("nulls"))
+    return found.select("annee", "column", "n_values", "median", F.when(F.col("n_values") > 0, F.col("nulls")).otherwise(0).alias("n_filled"))
 
 
 def quick_merge_2017(feats: DataFrame, national: DataFrame, unemployment: DataFrame,
@@ -235,7 +245,7 @@ def model_table(spark: SparkSession, root: str, rebuild: bool = False) -> DataFr
             return spark.read.schema(schema).parquet(path).select(*schema.names)
         except AnalysisException:  # the written folder has been cleared since
             pass
-    dataset = materialize(Inputs(spark, root).dataset())
+    dataset = Inputs(spark, root).dataset()
     _written[key] = write_model_dataset(dataset, fresh_dir(spark, "dataset"))["all"], dataset.schema
     return model_table(spark, root)
 
@@ -258,7 +268,7 @@ def imputation_medians_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_imputation_medians_job(spark: SparkSession, root: str) -> DataFrame:
-    return imputation_medians(Inputs(spark, root).joined(), approximate=True)
+    return approx_imputation_medians(Inputs(spark, root).joined())
 
 
 def quick_merge_2017_job(spark: SparkSession, root: str) -> DataFrame:
