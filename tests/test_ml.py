@@ -4,12 +4,14 @@ Python/NumPy versions on small made-up rows."""
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from urnestat.ml import metrics
+from urnestat.ml.cell_tree import CellTree
 from urnestat.ml.folds import stratified_folds
-from urnestat.ml.knn import knn_predict
+from urnestat.ml.knn import approx_knn_predict, knn_predict
 from urnestat.ml.models import fit_predict
 from urnestat.ml.prep import MeanImputer, PopulationScaler
 
@@ -100,22 +102,39 @@ def test_models_beat_majority_on_separable_data(spark, model):
     assert acc > 0.5
 
 
-def test_approximate_knn_agrees_with_exact(spark):
-    rng = np.random.RandomState(5)
-    centres = rng.normal(0, 4, size=(6, 4))
-    def rows(n, prefix):
-        out = []
-        for i in range(n):
-            c = i % 6
-            out.append((f"{prefix}{i:05d}", "ABC"[c % 3], *(centres[c] + rng.normal(size=4)).tolist()))
-        return out
-    schema = "code_geo string, y string, a double, b double, c double, d double"
-    tr = spark.createDataFrame(rows(1500, "t"), schema)
-    te = spark.createDataFrame(rows(300, "q"), schema).drop("y")
-    exact = {r.code_geo: r.predicted for r in knn_predict(tr, te, list("abcd"), "y").collect()}
-    approx = {r.code_geo: r.predicted for r in knn_predict(tr, te, list("abcd"), "y", approximate=True).collect()}
-    same = sum(exact[k] == approx[k] for k in exact) / len(exact)
-    assert len(approx) == 300 and same >= 0.95
+def test_approximate_knn_agrees_with_exact_on_a_large_table(spark):
+    """50,000 made-up training rows in overlapping groups, a tenth of them copies of one row."""
+    rng, names = np.random.default_rng(5), [f"x{i}" for i in range(17)]
+    centres, mixing = rng.normal(size=(40, 17)), rng.normal(size=(17, 17)) / 3
+    group = rng.integers(0, 40, 50_400)
+    points = (centres[group] + 0.7 * rng.normal(size=(len(group), 17))) @ mixing
+    points[:5000] = points[0]
+    labels = np.array(list("ABCD"))[(group + (rng.random(len(group)) < 0.1)) % 4]
+    frame = pd.DataFrame(points, columns=names).assign(y=labels, code_geo=[f"{i:05d}" for i in range(len(group))])
+    train, test = frame[:50_000], frame[50_000:]
+
+    found = approx_knn_predict(spark.createDataFrame(train), spark.createDataFrame(test.drop(columns="y")), names, "y")
+    found = {r["code_geo"]: r["predicted"] for r in found.collect()}
+    same = 0
+    for code, point in zip(test["code_geo"], points[50_000:]):
+        near = np.argsort(((points[:50_000] - point) ** 2).sum(axis=1), kind="stable")[:7]
+        votes = Counter(labels[near])
+        same += found[code] == min(votes, key=lambda label: (-votes[label], label))
+    assert len(found) == 400 and same >= 0.95 * 400
+
+
+@pytest.mark.parametrize("size", [7, 3000])
+def test_a_search_meets_a_bounded_number_of_rows(spark, size):
+    rng = np.random.default_rng(6)
+    rows = spark.createDataFrame([(i, rng.normal(size=3).tolist()) for i in range(size)], "id long, v array<double>")
+    tree = CellTree.build(rows, "v", cell_rows=50)
+    assert sorted(r["id"] for r in tree.rows.collect()) == list(range(size))
+    assert tree.rows.groupBy("cell").count().agg(F.max("count")).first()[0] <= 50
+    cells = tree.nearest_cells(rows, "id", "v", width=4)
+    assert cells.groupBy("id").count().agg(F.max("count")).first()[0] <= 4
+    # At the usual width nearly every row finds the cell that it lies in itself.
+    cells = tree.nearest_cells(rows, "id", "v")
+    assert cells.join(tree.rows.select("id", "cell"), ["id", "cell"]).count() >= 0.99 * size
 
 
 def test_correlations_pairwise_complete(spark):

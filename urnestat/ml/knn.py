@@ -13,8 +13,8 @@ Exact search without comparing every test row with every training row:
    (distance, training id, label), then a vote: most frequent label, ties to the label
    first in code-point order.
 
-The approximate variant probes the nearest cells until they hold ``PROBE_ROWS`` training
-rows: small tables are searched whole, and large ones cost each test row the same.
+:func:`approx_knn_predict` looks for the neighbours in a tree of small cells instead
+(:mod:`urnestat.ml.cell_tree`), which costs each test row the same in a table of any size.
 """
 
 from __future__ import annotations
@@ -24,14 +24,13 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from urnestat.ml.cell_tree import CellTree
 from urnestat.session import materialize
 
 K = 7
 EPS = 1e-9
 # Cells (pivots) grow with the square root of the training rows, from this number.
 MIN_PIVOTS = 8
-# Training rows that the approximate search compares with each test row, nearest cells first.
-PROBE_ROWS = 5000
 
 
 def _vector(features: list[str]) -> Column:
@@ -55,7 +54,6 @@ def _literal(values, cast: str) -> Column:
 
 def knn_predict(train: DataFrame, test: DataFrame, features: list[str], label: str,
                 id_col: str = "code_geo", k: int = K, n_pivots: int | None = None,
-                approximate: bool = False, probe_rows: int = PROBE_ROWS,
                 seed: int = 42) -> DataFrame:
     """Predicted label for every test row: ``test`` columns plus ``predicted``."""
     tr = train.select(F.col(id_col).alias("_tid"), F.col(label).alias("_tlabel"),
@@ -83,31 +81,25 @@ def knn_predict(train: DataFrame, test: DataFrame, features: list[str], label: s
     te = te.withColumn("_cells", F.filter(F.transform("_dq", lambda d, i: F.struct(
         (i + 1).alias("cell"), (d - radius[i]).alias("lo"), (d + radius[i]).alias("hi"),
         d.alias("d"), sizes[i].alias("n"))), lambda s: s.getField("n") > 0))
-    if approximate:
-        near = F.array_sort(F.transform("_cells", lambda s: F.struct(
-            s.getField("d").alias("d"), s.getField("cell").alias("cell"), s.getField("n").alias("n"))))
-        taken = F.aggregate(near, F.struct(F.lit(0).cast("long").alias("cnt"),
-                                           F.array().cast("array<int>").alias("cells")),
-                            lambda acc, s: F.when(acc.getField("cnt") < max(k, probe_rows), F.struct(
-                                (acc.getField("cnt") + s.getField("n")).alias("cnt"),
-                                F.array_append(acc.getField("cells"), s.getField("cell")).alias("cells")
-                            )).otherwise(acc))
-        te = te.withColumn("_probe", taken.getField("cells"))
-    else:
-        by_hi = F.array_sort(F.transform("_cells", lambda s: F.struct(
-            s.getField("hi").alias("hi"), s.getField("n").alias("n"))))
-        bound = F.aggregate(by_hi, F.struct(F.lit(0).cast("long").alias("cnt"),
-                                            F.lit(float("inf")).alias("ub")),
-                            lambda acc, s: F.when(acc.getField("cnt") < k, F.struct(
-                                (acc.getField("cnt") + s.getField("n")).alias("cnt"),
-                                s.getField("hi").alias("ub"))).otherwise(acc))
-        te = te.withColumn("_ub", bound.getField("ub") * (1 + EPS) + EPS)
-        te = te.withColumn("_probe", F.transform(
-            F.filter("_cells", lambda s: s.getField("lo") <= F.col("_ub")), lambda s: s.getField("cell")))
+    by_hi = F.array_sort(F.transform("_cells", lambda s: F.struct(
+        s.getField("hi").alias("hi"), s.getField("n").alias("n"))))
+    bound = F.aggregate(by_hi, F.struct(F.lit(0).cast("long").alias("cnt"),
+                                        F.lit(float("inf")).alias("ub")),
+                        lambda acc, s: F.when(acc.getField("cnt") < k, F.struct(
+                            (acc.getField("cnt") + s.getField("n")).alias("cnt"),
+                            s.getField("hi").alias("ub"))).otherwise(acc))
+    te = te.withColumn("_ub", bound.getField("ub") * (1 + EPS) + EPS)
+    te = te.withColumn("_probe", F.transform(
+        F.filter("_cells", lambda s: s.getField("lo") <= F.col("_ub")), lambda s: s.getField("cell")))
     # The checkpoint fixes each test row's id and cuts the plan before the pair join.
     te = materialize(te.withColumn("_qkey", F.monotonically_increasing_id()))
     probes = te.select("_qkey", "_qv", F.explode("_probe").alias("_cell"))
     pairs = probes.join(tr.drop("_dmin"), "_cell")
+    return _vote(te.select(*test.columns, "_qkey"), pairs, k)
+
+
+def _vote(test: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
+    """``test`` with the most frequent label of the ``k`` nearest training rows among ``pairs``."""
     pairs = pairs.withColumn("_d2", _dist2(F.col("_qv"), F.col("_tv")))
     w = Window.partitionBy("_qkey").orderBy("_d2", "_tid", "_tlabel")
     nearest = pairs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
@@ -115,4 +107,17 @@ def knn_predict(train: DataFrame, test: DataFrame, features: list[str], label: s
     winner = votes.groupBy("_qkey").agg(
         F.min(F.struct((-F.col("_votes")).alias("v"), F.col("_tlabel").alias("l"))).getField("l")
         .alias("predicted"))
-    return te.select(*test.columns, "_qkey").join(winner, "_qkey", "left").drop("_qkey")
+    return test.join(winner, "_qkey", "left").drop("_qkey")
+
+
+def approx_knn_predict(train: DataFrame, test: DataFrame, features: list[str], label: str,
+                       id_col: str = "code_geo", k: int = K) -> DataFrame:
+    """``knn_predict`` with neighbours from the cells nearest to each test row only."""
+    tr = train.select(F.col(id_col).alias("_tid"), F.col(label).alias("_tlabel"), _vector(features).alias("_tv"))
+    # Of equal rows only the first k can ever be among the k nearest.
+    tr = tr.withColumn("_r", F.row_number().over(Window.partitionBy("_tv").orderBy("_tid", "_tlabel"))).where(F.col("_r") <= k)
+    tree = CellTree.build(tr.drop("_r"), "_tv")
+    te = materialize(test.withColumn("_qv", _vector(features)).withColumn("_qkey", F.monotonically_increasing_id()))
+    near = tree.nearest_cells(te.select("_qkey", "_qv"), "_qkey", "_qv")
+    pairs = near.join(tree.rows, "cell")
+    return _vote(te.select(*test.columns, "_qkey"), pairs, k)

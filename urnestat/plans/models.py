@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from urnestat.ml import metrics
 from urnestat.ml.folds import stratified_folds
+from urnestat.ml.knn import approx_knn_predict
 from urnestat.ml.models import MODELS, SCALED, fit_predict, importances
 from urnestat.ml.prep import (FEATURES, IDS, LABEL, LEAK_FREE_FEATURES, Prepared, correlations,
                                model_rows, prepare, split)
@@ -282,11 +283,8 @@ def knn_bloc_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_knn_bloc_job(spark: SparkSession, root: str) -> DataFrame:
-    from urnestat.ml.knn import knn_predict
-    s = _suite(spark, root)
-    p = s.prep
-    pred = knn_predict(p.train_z.select("code_geo", LABEL, *s.features),
-                       p.test_z.select(*IDS, *s.features), s.features, LABEL, approximate=True)
+    p = _prepared(spark, root)
+    pred = approx_knn_predict(p.train_z.select("code_geo", LABEL, *p.usable), p.test_z.select(*IDS, *p.usable), p.usable, LABEL)
     return pred.select("code_geo", "annee", F.col(LABEL).alias("actual"), "predicted")
 
 
