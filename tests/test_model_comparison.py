@@ -22,8 +22,10 @@ def row(code, year, label, value=0.0, **features):
 
 class MadeUpSuite(ModelSuite):
     def _fit_test_year(self, name):
-        rows = [(c, 2022, label, label if c not in WRONG[name] else "BA"["AB".index(label)]) for c, label in TEST_YEAR.items()]
-        return self.prep.test.sparkSession.createDataFrame(rows, "code_geo string, annee int, actual string, predicted string"), None
+        test = self.inputs("random_forest")[1].withColumnRenamed(LABEL, "actual")
+        other = F.when(F.col("actual") == "A", "B").otherwise("A")
+        predicted = F.when(F.col("code_geo").isin(WRONG[name]), other).otherwise(F.col("actual"))
+        return test.select("code_geo", "annee", "actual", predicted.alias("predicted"), "context"), None
 
     def _fit_fold(self, name, fold):
         return 0.5 if fold else FIRST_FOLD[name]
@@ -56,6 +58,15 @@ def test_errors_of_the_best_model(spark, suite):
         ("random_forest", "59001", "Abancourt", "A", "B", 10.0, 59001.0, 1.0)]
 
 
+def test_a_commune_listed_twice_keeps_its_own_indicators(spark):
+    rows = [row(f"59{i:03}", 2017, "AB"[i % 2], float(i)) for i in range(10)]
+    rows += [row("59001", 2022, "A", taux_chomage=5.0), row("59001", 2022, "A", taux_chomage=99.0), row("59002", 2022, "B")]
+    suite = MadeUpSuite(spark.createDataFrame(rows, SCHEMA))
+    suite.best_model = lambda: "random_forest"
+    errors = misclassified_communes(suite, spark.createDataFrame([], "code_geo string, libelle_commune string"))
+    assert sorted((r.code_geo, r.taux_chomage) for r in errors.collect()) == [("59001", 5.0), ("59001", 99.0)]
+
+
 def test_label_index(spark):
     train = spark.createDataFrame([("b",), ("a",), ("b",)], f"{LABEL} string")
     assert [tuple(r) for r in label_index(train, train.where(f"{LABEL} = 'b'")).orderBy("label").collect()] == [

@@ -14,15 +14,18 @@
 
 from __future__ import annotations
 
+import json
 import math
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression, OneVsRest,
                                        RandomForestClassifier)
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.util import DefaultParamsReader
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urnestat.ml import knn as knn_search
@@ -38,6 +41,12 @@ BOOSTING = dict(maxIter=150, maxDepth=4, stepSize=0.1, seed=SEED)
 SCALED = {"logistic", "rbf_svm", "knn"}
 
 
+def settings(name: str) -> dict:
+    """What a fit depends on besides its rows."""
+    return {"random_forest": FOREST, "logistic": {"C": C}, "rbf_svm": {"C": C, "components": RFF_COMPONENTS, "seed": SEED},
+            "knn": {"k": knn_search.K}, "boosted_trees": BOOSTING}.get(name, {})
+
+
 def _labels(train: DataFrame, label: str) -> tuple[StringIndexer, list[str]]:
     idx = StringIndexer(inputCol=label, outputCol="_y", stringOrderType="alphabetAsc").fit(train)
     return idx, list(idx.labels)
@@ -85,58 +94,87 @@ def _one_vs_rest(binary, labels: list[str]):
     return OneVsRest(classifier=binary, labelCol="_y", featuresCol="features", parallelism=4)
 
 
-def fit_predict(name: str, train: DataFrame, test: DataFrame, features: list[str], label: str,
-                ids: list[str]) -> tuple[DataFrame, object]:
-    """Fit one model on ``train`` and predict ``test``.
+@dataclass
+class Classifier:
+    """A fitted model with all that it takes to predict new rows."""
+    name: str
+    features: list[str]
+    labels: list[str]
+    gamma: float | None
+    # The MLlib model; for nearest neighbours the training rows.
+    model: object
+
+    def predict(self, test: DataFrame, ids: list[str]) -> DataFrame:
+        """``ids + [predicted]`` of the test rows, plus ``p_predicted`` for the logistic model."""
+        if self.name == "knn":
+            return knn_search.knn_predict(self.model, test.select(*ids, *self.features), self.features, "label", "id").select(*ids, "predicted")
+        out = self.model.transform(_vectors(test, self.features, self.gamma))
+        out = IndexToString(inputCol="prediction", outputCol="predicted", labels=self.labels).transform(out)
+        if self.name == "logistic":
+            return out.select(*ids, "predicted", F.array_max(vector_to_array("probability")).alias("p_predicted"))
+        return out.select(*ids, "predicted")
+
+    def save(self, path: str, spark: SparkSession) -> None:
+        """Write the model into the new folder ``path``; the settings come last, so a folder
+        that has them is complete."""
+        if self.name == "knn":
+            self.model.write.parquet(f"{path}/model")
+        else:
+            self.model.save(f"{path}/model")
+        about = json.dumps({"name": self.name, "features": self.features, "labels": self.labels, "gamma": self.gamma})
+        spark.createDataFrame([(about,)], "value string").coalesce(1).write.text(f"{path}/settings")
 
-    Returns ``(predictions, fitted)`` with predictions ``ids + [predicted]`` (plus
-    ``p_predicted`` for the logistic model).
-    """
+    @classmethod
+    def load(cls, path: str, spark: SparkSession) -> "Classifier":
+        about = json.loads(spark.read.text(f"{path}/settings").first()[0])
+        model = (spark.read.parquet(f"{path}/model") if about["name"] == "knn"
+                 else DefaultParamsReader.loadParamsInstance(f"{path}/model", spark))
+        return cls(**about, model=model)
+
+
+def _vectors(rows: DataFrame, features: list[str], gamma: float | None) -> DataFrame:
+    if gamma is None:
+        return VectorAssembler(inputCols=features, outputCol="features").transform(rows)
+    return rows.withColumn("features", rff_columns(features, gamma))
+
+
+def fit(name: str, train: DataFrame, features: list[str], label: str, id_col: str) -> Classifier:
+    """Fit one of ``MODELS`` on the training rows."""
     if name == "knn":
-        pred = knn_search.knn_predict(train.select(ids[0], label, *features),
-                                      test.select(*ids, *features), features, label)
-        return pred.select(*ids, "predicted"), None
+        return Classifier(name, features, [], None, train.select(F.col(id_col).alias("id"), F.col(label).alias("label"), *features))
     indexer, labels = _labels(train, label)
     n = train.count()
+    gamma = rff_gamma(train, features) if name == "rbf_svm" else None
+    tr = _vectors(indexer.transform(train), features, gamma).select("_y", "features")
     if name == "rbf_svm":
-        gamma = rff_gamma(train, features)
-        vec = rff_columns(features, gamma)
-        tr = indexer.transform(train).withColumn("features", vec).select("_y", "features")
-        tr = tr.persist(StorageLevel.MEMORY_AND_DISK)
-        te = test.withColumn("features", vec)
         svc = LinearSVC(regParam=1.0 / (C * max(n, 1)), maxIter=1000, tol=1e-6,
                         standardization=False, labelCol="_y", featuresCol="features")
+        tr = tr.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             model = _one_vs_rest(svc, labels).fit(tr)
         finally:
             tr.unpersist()
+        return Classifier(name, features, labels, gamma, model)
+    if name == "random_forest":
+        # floor(sqrt(features)) candidates per split (MLlib's "sqrt" rounds up).
+        per_split = str(max(1, math.isqrt(len(features))))
+        est = RandomForestClassifier(labelCol="_y", featuresCol="features", featureSubsetStrategy=per_split, **FOREST)
+    elif name == "logistic":
+        est = LogisticRegression(labelCol="_y", featuresCol="features", family="multinomial",
+                                 regParam=1.0 / (C * max(n, 1)), elasticNetParam=0.0,
+                                 standardization=False, maxIter=1000, tol=1e-10)
+    elif name == "boosted_trees":
+        est = _one_vs_rest(GBTClassifier(labelCol="_y", featuresCol="features", **BOOSTING), labels)
     else:
-        assembler = VectorAssembler(inputCols=features, outputCol="features")
-        tr = assembler.transform(indexer.transform(train))
-        te = assembler.transform(test)
-        if name == "random_forest":
-            # floor(sqrt(features)) candidates per split (MLlib's "sqrt" rounds up).
-            per_split = str(max(1, math.isqrt(len(features))))
-            est = RandomForestClassifier(labelCol="_y", featuresCol="features",
-                                         featureSubsetStrategy=per_split, **FOREST)
-        elif name == "logistic":
-            est = LogisticRegression(labelCol="_y", featuresCol="features", family="multinomial",
-                                     regParam=1.0 / (C * max(n, 1)), elasticNetParam=0.0,
-                                     standardization=False, maxIter=1000, tol=1e-10)
-        elif name == "boosted_trees":
-            est = _one_vs_rest(GBTClassifier(labelCol="_y", featuresCol="features", **BOOSTING),
-                               labels)
-        else:
-            raise ValueError(f"unknown model {name}")
-        model = est.fit(tr)
-    out = model.transform(te)
-    back = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    out = back.transform(out)
-    cols = [*ids, "predicted"]
-    if name == "logistic":
-        out = out.withColumn("p_predicted", F.array_max(vector_to_array("probability")))
-        cols.append("p_predicted")
-    return out.select(*cols), model
+        raise ValueError(f"unknown model {name}")
+    return Classifier(name, features, labels, None, est.fit(tr))
+
+
+def fit_predict(name: str, train: DataFrame, test: DataFrame, features: list[str], label: str,
+                ids: list[str]) -> tuple[DataFrame, object]:
+    """Fit one model on ``train`` and predict ``test``: the predictions and the MLlib model."""
+    fitted = fit(name, train, features, label, ids[0])
+    return fitted.predict(test, ids), fitted.model
 
 
 def importances(name: str, model, features: list[str]) -> list[tuple[str, float]]:

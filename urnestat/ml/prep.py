@@ -88,14 +88,21 @@ class Prepared:
     scaler: PopulationScaler
 
 
+def fit_preparation(rows: DataFrame, features: list[str] = FEATURES, train_year: int = 2017) -> dict:
+    """Means that fill gaps, then means and deviations of the filled training rows."""
+    train = rows.where(F.col("annee") == train_year)
+    imputer = MeanImputer.fit(train, features)
+    scaler = PopulationScaler.fit(imputer.transform(train), features)
+    return {"fill": imputer.means, "means": scaler.means, "stds": scaler.stds}
+
+
 def prepare(rows: DataFrame, features: list[str] = FEATURES, train_year: int = 2017,
-            test_year: int = 2022) -> Prepared:
+            test_year: int = 2022, fitted: dict | None = None) -> Prepared:
     """Fit the imputer and scaler on the training year of ``rows`` (model rows, i.e.
-    already de-duplicated) and derive the four views as projections."""
-    train_raw, test_raw = split(rows, train_year, test_year)
-    imputer = MeanImputer.fit(train_raw, features)
-    train, test = imputer.transform(train_raw), imputer.transform(test_raw)
-    scaler = PopulationScaler.fit(train, features)
+    already de-duplicated), unless given, and derive the four views as projections."""
+    fitted = fitted or fit_preparation(rows, features, train_year)
+    imputer, scaler = MeanImputer(fitted["fill"]), PopulationScaler(fitted["means"], fitted["stds"])
+    train, test = [imputer.transform(part) for part in split(rows, train_year, test_year)]
     return Prepared(features, imputer.usable(), train, test,
                     scaler.transform(train), scaler.transform(test), scaler)
 

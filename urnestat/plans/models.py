@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import weakref
 from concurrent.futures import Future, ThreadPoolExecutor
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,13 +18,14 @@ from pyspark.sql import functions as F
 from urnestat.ml import metrics
 from urnestat.ml.folds import stratified_folds
 from urnestat.ml.knn import approx_knn_predict
-from urnestat.ml.models import MODELS, SCALED, fit_predict, importances
+from urnestat.ml.models import MODELS, SCALED, Classifier, fit, fit_predict, importances
 from urnestat.ml.prep import (FEATURES, IDS, LABEL, LEAK_FREE_FEATURES, Prepared, correlations,
-                               model_rows, prepare, split)
+                               fit_preparation, model_rows, prepare, split)
+from urnestat.ml.store import ModelStore, rows_digest
 from urnestat.operators import profile
 from urnestat.plans.ballots import lines
 from urnestat.plans.dataset import Inputs, model_table
-from urnestat.session import materialize
+from urnestat.session import materialize, shared_dir
 from urnestat.sources.tables import Tables
 
 N_FOLDS = 5
@@ -35,6 +37,8 @@ FIT_HEAP_BYTES = 512 * 1024 * 1024
 # Submission order: the longest fits start first.
 SLOWEST_FIRST = ["boosted_trees", "rbf_svm", "knn", "random_forest", "logistic"]
 SEED = 42
+# Indicators that are reported with each error.
+CONTEXT = ["taux_chomage", "population_mun", "taux_delinquance"]
 
 
 def fit_slots(spark: SparkSession) -> int:
@@ -44,26 +48,41 @@ def fit_slots(spark: SparkSession) -> int:
 
 
 class ModelSuite:
-    def __init__(self, dataset: DataFrame, features: list[str] = FEATURES):
-        self.prep: Prepared = prepare(materialize(model_rows(dataset)), features)
+    """The five models for one modelling table. With a ``store``, models and fold scores that
+    an earlier suite has saved for the same training rows are used again."""
+
+    def __init__(self, dataset: DataFrame, features: list[str] = FEATURES, store: ModelStore | None = None,
+                 parallel_fits: int | None = None):
+        rows = materialize(model_rows(dataset))
+        self.store, self.digest, fitted = store, "", None
+        if store:
+            self.digest = rows_digest(split(rows)[0].select(*IDS, *features))
+            # The sums behind these differ in their last digits with the order of the rows.
+            fitted = store.value("preparation", [self.digest], lambda: fit_preparation(rows, features))
+        self.prep: Prepared = prepare(rows, features, fitted=fitted)
         self.features = self.prep.usable
-        self._pool = ThreadPoolExecutor(max_workers=fit_slots(dataset.sparkSession))
+        self.reused: dict[str, bool] = {}
+        self._pool = ThreadPoolExecutor(max_workers=parallel_fits or fit_slots(dataset.sparkSession))
         weakref.finalize(self, self._pool.shutdown, wait=False)
         self._pred: dict[str, Future] = {}
         self._cv: dict[tuple[str, int], Future] = {}
         self._folds: tuple[DataFrame, DataFrame] | None = None
+        self._folding = Lock()
 
     def inputs(self, name: str) -> tuple[DataFrame, DataFrame]:
+        """Training and test rows as the model takes them; test rows keep their indicators."""
         p = self.prep
-        return (p.train_z, p.test_z) if name in SCALED else (p.train, p.test)
+        test = p.test.withColumn("context", F.struct(*CONTEXT))
+        return (p.train_z, p.scaler.transform(test, [*IDS, "context"])) if name in SCALED else (p.train, test)
 
     # Fits are submitted to one pool, slowest models first: each fit is a chain of small
     # Spark jobs, so concurrent fits keep the executors busy.
 
-    def _fit_test_year(self, name: str):
+    def _fit_test_year(self, name: str) -> tuple[DataFrame, Classifier]:
         train, test = self.inputs(name)
-        pred, model = fit_predict(name, train, test, self.features, LABEL, IDS)
-        return materialize(pred.withColumnRenamed(LABEL, "actual")), model
+        new = lambda: fit(name, train, self.features, LABEL, IDS[0])
+        model, self.reused[name] = self.store.model(name, self.digest, self.features, new) if self.store else (new(), False)
+        return materialize(model.predict(test, [*IDS, "context"]).withColumnRenamed(LABEL, "actual")), model
 
     def submit_predictions(self, names: list[str] = MODELS) -> list[Future]:
         for name in sorted(names, key=SLOWEST_FIRST.index):
@@ -71,11 +90,15 @@ class ModelSuite:
                 self._pred[name] = self._pool.submit(self._fit_test_year, name)
         return [self._pred[n] for n in names]
 
+    def predictions_in_context(self, name: str) -> DataFrame:
+        """``predictions`` with each row's filled indicators in the struct ``context``."""
+        return self.submit_predictions([name])[0].result()[0]
+
     def predictions(self, name: str) -> DataFrame:
         """Test-year predictions: code_geo, annee, actual, predicted (+ p_predicted)."""
-        return self.submit_predictions([name])[0].result()[0]
+        return self.predictions_in_context(name).drop("context")
 
-    def fitted(self, name: str):
+    def fitted(self, name: str) -> Classifier:
         return self.submit_predictions([name])[0].result()[1]
 
     def folds(self) -> DataFrame:
@@ -85,12 +108,17 @@ class ModelSuite:
     def _fold_data(self) -> tuple[DataFrame, DataFrame]:
         """Fold-tagged training rows, unscaled and scaled with the scaler fitted once on
         all training rows."""
-        if self._folds is None:
-            folds = materialize(self.folds())
-            scaled = materialize(self.prep.scaler.transform(folds, IDS + ["fold"]))
-            self._folds = (folds, scaled)
+        with self._folding:
+            if self._folds is None:
+                folds = materialize(self.folds())
+                scaled = materialize(self.prep.scaler.transform(folds, IDS + ["fold"]))
+                self._folds = (folds, scaled)
         return self._folds
 
+    def _fold_score(self, name: str, fold: int) -> float | None:
+        new = lambda: self._fit_fold(name, fold)
+        return self.store.value(name, [self.digest, N_FOLDS, SEED, fold], new) if self.store else new()
+
     def _fit_fold(self, name: str, fold: int) -> float | None:
         folds, scaled = self._fold_data()
         data = scaled if name in SCALED else folds
@@ -100,11 +128,10 @@ class ModelSuite:
         return None if acc is None else float(acc)
 
     def submit_cross_validation(self, models: list[str] = MODELS) -> list[Future]:
-        self._fold_data()
         for name in sorted(models, key=SLOWEST_FIRST.index):
             for f in range(N_FOLDS):
                 if (name, f) not in self._cv:
-                    self._cv[(name, f)] = self._pool.submit(self._fit_fold, name, f)
+                    self._cv[(name, f)] = self._pool.submit(self._fold_score, name, f)
         return [self._cv[(m, f)] for m in models for f in range(N_FOLDS)]
 
     def cross_validation(self, models: list[str] = MODELS) -> DataFrame:
@@ -143,7 +170,7 @@ class ModelSuite:
     def importances(self, top: int = 15) -> DataFrame:
         rows = []
         for name in ("random_forest", "boosted_trees"):
-            ranked = sorted(importances(name, self.fitted(name), self.features),
+            ranked = sorted(importances(name, self.fitted(name).model, self.features),
                             key=lambda t: (-t[1], t[0]))
             rows += [(name, i + 1, f, v) for i, (f, v) in enumerate(ranked[:top])]
         spark = self.prep.train.sparkSession
@@ -164,14 +191,10 @@ def misclassified_communes(suite: ModelSuite, names: DataFrame) -> DataFrame:
 
     ``names(code_geo, libelle_commune)`` has one row per commune."""
     best = suite.best_model()
-    wrong = suite.predictions(best).where("actual <> predicted").select("code_geo", "annee", "actual", "predicted")
-    context = ["taux_chomage", "population_mun", "taux_delinquance"]
-    rows = suite.prep.test.withColumnRenamed(LABEL, "actual").select("code_geo", "annee", "actual", *context)
-    # A commune listed twice with the same bloc keeps one set of indicators.
-    rows = rows.dropDuplicates(["code_geo", "annee", "actual"])
-    return (wrong.join(rows, ["code_geo", "annee", "actual"]).join(names, "code_geo", "left")
+    wrong = suite.predictions_in_context(best).where("actual <> predicted")
+    return (wrong.join(names, "code_geo", "left")
             .select(F.lit(best).alias("model"), "code_geo", "libelle_commune", "actual", "predicted",
-                    *[F.col(c).cast("double").alias(c) for c in context]))
+                    *[F.col("context")[c].cast("double").alias(c) for c in CONTEXT]))
 
 
 def next_election_forecast(prep: Prepared, winners: DataFrame) -> DataFrame:
@@ -192,12 +215,12 @@ def _measures(section: str, df: DataFrame, subject: list[str], values: list[str]
                      F.concat_ws(" / ", *[F.col(c).cast("string") for c in subject]).alias("subject"), F.inline(pairs))
 
 
-def model_comparison(dataset: DataFrame, names: DataFrame, n_errors: int = 10) -> DataFrame:
+def model_comparison(dataset: DataFrame, names: DataFrame, n_errors: int = 10, store: ModelStore | None = None) -> DataFrame:
     """The whole comparison as one report ``(section, subject, measure, value)``: nulls and
     duplicates of the training and test tables, the leaderboard, a report per class for each
     model, the importances, and the first errors of the best model with their context."""
     dataset = materialize(dataset)
-    suite = ModelSuite(dataset)
+    suite = ModelSuite(dataset, store=store)
     leaderboard = materialize(suite.leaderboard())
     errors = misclassified_communes(suite, names).orderBy("code_geo", "predicted").limit(n_errors)
     parts = [
@@ -209,7 +232,7 @@ def model_comparison(dataset: DataFrame, names: DataFrame, n_errors: int = 10) -
                     ["precision", "recall", "f1", "support"]) for m in MODELS],
         _measures("importances", suite.importances(), ["model", "feature"], ["rank", "importance"]),
         _measures("errors", errors, ["code_geo", "libelle_commune", "actual", "predicted"],
-                  ["taux_chomage", "population_mun", "taux_delinquance"]),
+                  CONTEXT),
     ]
     report = parts[0]
     for part in parts[1:]:
@@ -217,6 +240,15 @@ def model_comparison(dataset: DataFrame, names: DataFrame, n_errors: int = 10) -
     return report
 
 
+def scores_with_store(dataset: DataFrame, store: ModelStore) -> DataFrame:
+    """``(model, status, accuracy)`` on the test year: whether each model was ``fitted`` for
+    this table or ``reused`` from the store."""
+    suite = ModelSuite(dataset, store=store)
+    found = suite.out_of_time().select("model", "accuracy")
+    status = F.element_at(F.create_map(*[F.lit(x) for m in MODELS for x in (m, "reused" if suite.reused[m] else "fitted")]), F.col("model"))
+    return found.select("model", status.alias("status"), "accuracy")
+
+
 def label_index(train: DataFrame, test: DataFrame, label: str = LABEL) -> DataFrame:
     """Alphabetical index of the training labels with train and test counts; fails on a
     test label that training never saw."""
@@ -272,10 +304,20 @@ def _commune_names(spark: SparkSession, root: str, year: int = 2022) -> DataFram
             .agg(F.min("libelle_commune").alias("libelle_commune")))
 
 
+def shared_store(spark: SparkSession) -> ModelStore:
+    """The models and scores that all comparisons of this cluster share."""
+    return ModelStore(spark, f"{shared_dir(spark)}/urnestat/models")
+
+
 def _suite(spark: SparkSession, root: str, features: list[str] = FEATURES) -> ModelSuite:
     return ModelSuite(model_table(spark, root), features)
 
 
+def _comparison(spark: SparkSession, root: str, features: list[str] = FEATURES) -> ModelSuite:
+    """A suite that saves its models, for jobs that need all five."""
+    return ModelSuite(model_table(spark, root), features, shared_store(spark))
+
+
 def knn_bloc_job(spark: SparkSession, root: str) -> DataFrame:
     pred = _suite(spark, root).predictions("knn")
     return pred.select("code_geo", "annee", "actual", "predicted",
@@ -313,27 +355,27 @@ def boosted_trees_bloc_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cross_validation_scores_job(spark: SparkSession, root: str) -> DataFrame:
-    return _suite(spark, root).cross_validation()
+    return _comparison(spark, root).cross_validation()
 
 
 def out_of_time_scores_job(spark: SparkSession, root: str) -> DataFrame:
-    return _suite(spark, root).out_of_time()
+    return _comparison(spark, root).out_of_time()
 
 
 def model_leaderboard_job(spark: SparkSession, root: str) -> DataFrame:
-    return _suite(spark, root).leaderboard()
+    return _comparison(spark, root).leaderboard()
 
 
 def feature_importances_job(spark: SparkSession, root: str) -> DataFrame:
-    return _suite(spark, root).importances()
+    return _comparison(spark, root).importances()
 
 
 def error_analysis_job(spark: SparkSession, root: str) -> DataFrame:
-    return _suite(spark, root).error_analysis()
+    return _comparison(spark, root).error_analysis()
 
 
 def leak_free_models_job(spark: SparkSession, root: str) -> DataFrame:
-    return _suite(spark, root, LEAK_FREE_FEATURES).out_of_time()
+    return _comparison(spark, root, LEAK_FREE_FEATURES).out_of_time()
 
 
 def next_election_forecast_job(spark: SparkSession, root: str) -> DataFrame:
@@ -343,9 +385,9 @@ def next_election_forecast_job(spark: SparkSession, root: str) -> DataFrame:
 
 def model_comparison_job(spark: SparkSession, root: str) -> DataFrame:
     """Audits, scores, class reports, importances and errors of the five models."""
-    return model_comparison(model_table(spark, root), _commune_names(spark, root))
+    return model_comparison(model_table(spark, root), _commune_names(spark, root), store=shared_store(spark))
 
 
 def misclassified_communes_job(spark: SparkSession, root: str) -> DataFrame:
     """Every error of the best model with its socio-economic context."""
-    return misclassified_communes(_suite(spark, root), _commune_names(spark, root))
+    return misclassified_communes(_comparison(spark, root), _commune_names(spark, root))
