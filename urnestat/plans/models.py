@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import weakref
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import reduce
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from urnestat.ml import metrics
 from urnestat.ml.folds import stratified_folds
+from urnestat.ml.intervals import score_intervals
 from urnestat.ml.knn import approx_knn_predict
 from urnestat.ml.models import MODELS, SCALED, Classifier, fit, fit_predict, importances
 from urnestat.ml.prep import (FEATURES, IDS, LABEL, LEAK_FREE_FEATURES, Prepared, correlations,
@@ -70,9 +72,10 @@ class ModelSuite:
         self._folding = Lock()
 
     def inputs(self, name: str) -> tuple[DataFrame, DataFrame]:
-        """Training and test rows as the model takes them; test rows keep their indicators."""
+        """Training and test rows as the model takes them; test rows keep their indicators and
+        a number."""
         p = self.prep
-        test = p.test.withColumn("context", F.struct(*CONTEXT))
+        test = p.test.withColumn("context", F.struct(*CONTEXT, F.monotonically_increasing_id().alias("row")))
         return (p.train_z, p.scaler.transform(test, [*IDS, "context"])) if name in SCALED else (p.train, test)
 
     # Fits are submitted to one pool, slowest models first: each fit is a chain of small
@@ -165,7 +168,16 @@ class ModelSuite:
             "model", "cv_mean", "cv_std", "test_accuracy", "test_f1_weighted", "rank", "best")
 
     def best_model(self) -> str:
-        return self.leaderboard().where("best").select("model").first()[0]
+        """The first of the leaderboard, which doesn't depend on the cross-validation."""
+        return self.out_of_time().orderBy(F.col("accuracy").desc_nulls_last(), "model").first()["model"]
+
+    def score_intervals(self) -> DataFrame:
+        """Scores on the test year with 95 % intervals, also of the best model's lead."""
+        self.submit_predictions()
+        each = [self.predictions_in_context(m).select("context.row", F.lit(m).alias("model"), "actual", "predicted") for m in MODELS]
+        limits = score_intervals(reduce(DataFrame.union, each), MODELS, self.best_model())
+        return self.out_of_time().join(limits, "model", "left").select(
+            "model", "accuracy", "accuracy_low", "accuracy_high", "f1_weighted", "f1_low", "f1_high", "lead_low", "lead_high")
 
     def importances(self, top: int = 15) -> DataFrame:
         rows = []
@@ -374,6 +386,10 @@ def error_analysis_job(spark: SparkSession, root: str) -> DataFrame:
     return _comparison(spark, root).error_analysis()
 
 
+def model_score_intervals_job(spark: SparkSession, root: str) -> DataFrame:
+    return _comparison(spark, root).score_intervals()
+
+
 def leak_free_models_job(spark: SparkSession, root: str) -> DataFrame:
     return _comparison(spark, root, LEAK_FREE_FEATURES).out_of_time()
 
