@@ -6,8 +6,11 @@ single row (two numbers per feature) to the driver, like MLlib's ``Imputer`` sur
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,23 +110,41 @@ def prepare(rows: DataFrame, features: list[str] = FEATURES, train_year: int = 2
                     scaler.transform(train), scaler.transform(test), scaler)
 
 
+# A side whose spread is this small a share of its squares is constant but for rounding.
+CONSTANT = 1e-12
+
+
 def correlations(train: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """Pearson correlation of every feature pair over its pairwise complete rows; null
     when fewer than two rows or a constant side.
 
-    Long form: each row emits one (pair, x, y) row per pair, so every pair is its own
-    aggregation group and the pairs are computed in parallel.
+    Each partition is reduced to one set of sums and cross-products, five matrix products
+    over a batch of rows, and the sets are added up.
     """
-    pairs = [(a, b) for i, a in enumerate(features) for b in features[i + 1:]]
-    long = train.select(F.inline(F.array(*[
-        F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-        for a, b in pairs])))
-    both = F.col("x").isNotNull() & F.col("y").isNotNull()
-    x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
-    # Written with try_divide: a constant side has zero spread and gives null (Spark's
-    # corr raises on it under ANSI mode).
-    g = long.groupBy("feature_a", "feature_b").agg(
-        F.covar_samp(x, y).alias("cov"), F.stddev_samp(x).alias("sx"), F.stddev_samp(y).alias("sy"))
-    c = F.try_divide(F.col("cov"), F.col("sx") * F.col("sy"))
-    return g.select("feature_a", "feature_b", F.when(~F.isnan(c), c).alias("corr"))
+    columns = [F.col(f).cast("double").alias(f) for f in features]
+    # Values are taken from their mean, so that the sums don't cancel out.
+    centre = np.array([m or 0.0 for m in train.select(*columns).agg(*[F.avg(f) for f in features]).first()])
+    one, other = np.triu_indices(len(features), 1)
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros((4, len(features), len(features)))
+        for batch in batches:
+            x = batch.to_numpy(dtype=float) - centre
+            known = ~np.isnan(x)
+            x, known = np.where(known, x, 0.0), known.astype(float)
+            sums += [known.T @ known, x.T @ known, (x * x).T @ known, x.T @ x]
+        n, total, squares, products = sums
+        yield pd.DataFrame({"a": one, "b": other, "n": n[one, other], "xy": products[one, other],
+                            "x": total[one, other], "y": total[other, one], "xx": squares[one, other], "yy": squares[other, one]})
+
+    sums = (train.select(*columns).mapInPandas(add_up, "a int, b int, n double, xy double, x double, y double, xx double, yy double")
+            .groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "xy", "x", "y", "xx", "yy")]))
+
+    def spread(total: str, squares: str) -> Column:
+        found = F.col(squares) - F.try_divide(F.col(total) * F.col(total), F.col("n"))
+        return F.when(found > CONSTANT * F.col(squares), found)
+
+    shared = F.col("xy") - F.try_divide(F.col("x") * F.col("y"), F.col("n"))
+    found = F.when(F.col("n") >= 2, shared / F.sqrt(spread("x", "xx")) / F.sqrt(spread("y", "yy")))
+    name = lambda c: F.array(*[F.lit(f) for f in features])[F.col(c)]
+    return sums.select(name("a").alias("feature_a"), name("b").alias("feature_b"), found.alias("corr"))
