@@ -65,6 +65,22 @@ def fold_name(col: Column) -> Column:
     return F.regexp_replace(F.upper(ascii_only), f"^{ASCII_WS_CLASS}+|{ASCII_WS_CLASS}+$", "")
 
 
+def _windows_1252() -> tuple[str, str]:
+    """Its characters that Latin-1 lacks, and those with the same bytes in Latin-1."""
+    pairs = [(bytes([b]).decode("cp1252", "ignore"), chr(b)) for b in range(0x80, 0xA0)]
+    return "".join(c for c, _ in pairs if c), "".join(b for c, b in pairs if c)
+
+
+def repair_decoding(col: Column) -> Column:
+    """Text whose UTF-8 bytes were once read as Latin-1 or Windows-1252 (``Ã©`` for ``é``) as
+    it was before; any other text is returned as it is."""
+    special, same_byte = _windows_1252()
+    as_utf8 = lambda latin: F.try_validate_utf8(F.encode(latin, "ISO-8859-1").cast("string"))
+    latin = F.when(col.rlike(r"\A[\x00-\xFF]*\z"), as_utf8(col))
+    windows = F.when(col.rlike(rf"\A[\x00-\x7F\xA0-\xFF{special}]*\z"), as_utf8(F.translate(col, special, same_byte)))
+    return F.coalesce(latin, windows, col)
+
+
 def slugify(col: Column) -> Column:
     """Column name for a label: strip, lower case, every character outside
     ``[a-z0-9_]`` becomes ``_``, runs of ``_`` collapse, outer ``_`` are removed."""

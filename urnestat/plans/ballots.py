@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from urnestat.functions.codes import ballot_code_geo, pad_code, padded_commune, strip_leading_zeros
 from urnestat.functions.labels import UNKNOWN
 from urnestat.functions.numbers import parse_decimal, rate, truncate_to_long
-from urnestat.functions.text import fold_name, remove_ws
+from urnestat.functions.text import fold_name, remove_ws, repair_decoding
+from urnestat.operators.fuzzy import nearest_texts
 from urnestat.operators.joins import bounded_broadcast
 from urnestat.operators.rows import drop_repeated_lines
 from urnestat.session import fresh_dir
@@ -23,6 +24,8 @@ from urnestat.sources.files import written
 from urnestat.sources.tables import Tables
 
 COUNT_COLS = ["inscrits", "abstentions", "votants", "blancs", "nuls", "blancs_nuls", "exprimes"]
+# Edits between a misspelt candidate name and the known one.
+TYPING_ERRORS = 2
 BLOCK_FIELDS = ["numero_panneau", "sexe", "nom", "prenom", "voix", "pct_voix_ins", "pct_voix_exp"]
 
 
@@ -204,6 +207,19 @@ def unmapped_candidates(sheets: DataFrame, parties: DataFrame) -> DataFrame:
     return missing.select("annee", "nom", "nom_key", "n_blocks")
 
 
+def candidate_name_proposals(sheets: DataFrame, parties: DataFrame, blocs: DataFrame) -> DataFrame:
+    """For every spelling that the lookup misses the known name that was probably meant.
+
+    Wrong decoding is undone first; then up to ``TYPING_ERRORS`` wrong, missing or additional
+    characters are forgiven. Equally near names are settled by code point."""
+    missing = unmapped_candidates(sheets, parties).groupBy("nom").agg(F.sum("n_blocks").alias("n_blocks"))
+    missing = missing.withColumn("repaired", repair_decoding(F.col("nom"))).withColumn("nom_key", fold_name(F.col("repaired")))
+    known = party_lookup(parties, blocs).select(F.col("nom_key").alias("proposal"), "parti")
+    near = nearest_texts(missing, "nom_key", known, "proposal", TYPING_ERRORS)
+    return (missing.join(near, "nom_key", "left").join(known, "proposal", "left")
+            .select("nom", "repaired", "proposal", "distance", "parti", "n_blocks"))
+
+
 # --- cleaning -----------------------------------------------------------------------------
 
 def _commune_codes(df: DataFrame, department: str) -> DataFrame:
@@ -444,6 +460,11 @@ def candidate_vote_totals_job(spark: SparkSession, root: str) -> DataFrame:
     return candidate_vote_totals(t.ballot_sheets(), t.candidate_parties(), t.party_blocs())
 
 
+def candidate_name_proposals_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return candidate_name_proposals(t.ballot_sheets(), t.candidate_parties(), t.party_blocs())
+
+
 def candidate_party_blocs_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return candidate_party_blocs(t.ballot_sheets(), t.candidate_parties(), t.party_blocs())
