@@ -102,8 +102,9 @@ def decode_xlsx(name: str, content: bytes, sheet: str | None = None) -> Iterator
                 expected = idx + 1
 
 
-def read_workbooks(spark: SparkSession, path_glob: str, sheet: str | None = None) -> DataFrame:
-    """All rows of all sheets (or of ``sheet``) of the ``.xlsx`` files matching the glob.
+def read_workbooks(spark: SparkSession, path_glob: str | list[str], sheet: str | None = None) -> DataFrame:
+    """All rows of all sheets (or of ``sheet``) of the ``.xlsx`` files matching the glob,
+    or listed.
 
     The sheet name is applied while decoding, since Catalyst cannot push a filter into
     the Python decoder.
