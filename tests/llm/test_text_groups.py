@@ -109,6 +109,25 @@ def test_mix_meets_its_targets(spark):
     assert sorted(mixing.mix(docs, shards=5).collect(), key=str) == sorted(mixed, key=str)
 
 
+def test_small_sources_come_as_near_as_whole_documents_allow(spark):
+    """Sources of a few documents, some with one that holds nearly everything."""
+    rng = np.random.default_rng(9)
+    rows = [(s * 1000 + i, "w " * int(words), "en", f"s{s:02}", 0, "") for s in range(24)
+            for i, words in enumerate(rng.geometric(1 / 150, rng.integers(1, 60)))]
+    rows += [(s * 1000 + 999, "w " * 9000, "en", f"s{s:02}", 0, "") for s in range(0, 24, 4)]
+    sizes, taken = {}, {}
+    for r in rows:
+        sizes.setdefault(r[3], []).append(len(r[1].split()))
+    for r in mixing.mix(spark.createDataFrame(rows, SCHEMA)).select("source", "text").collect():
+        taken[r["source"]] = taken.get(r["source"], 0) + len(r["text"].split())
+    for source, target in plain_targets({s: sum(n) for s, n in sizes.items()}).items():
+        sums = 1  # bit n: n words can be reached
+        for words in sizes[source] * 2:
+            sums |= sums << words
+        best = next(off for off in range(int(target) + 2) if sums >> (round(target) - off) & 1 or sums >> (round(target) + off) & 1)
+        assert abs(taken.get(source, 0) - target) <= best + 1 + 0.01 * target
+
+
 def test_quotas_are_split_exactly():
     quotas = np.array([50, 0, 7, 1])
     dealt = mixing.split_quotas(quotas, 6, np.random.default_rng(0))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urnestat.llm.packing import word_count
@@ -21,10 +21,17 @@ from urnestat.sources.tables import Tables
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_REPEATS = 2
+# A source has this many blocks, and twice, four times ... as many while they are larger.
 BLOCKS = 4096
-# Passes that fill what is left of a target with blocks that still fit.
-FILL_PASSES = 4
+WORDS_PER_BLOCK = 250_000
+MOST_BLOCKS = 1 << 22
+# A block with more than this part of its source is large: there are at most 15.
+LARGE = 16
+# Blocks on either side of the cut in hashed order that are chosen to meet the target.
+LAST = 8
 WORDS_PER_SHARD = 4_000_000
+# Beyond this number the shards get larger instead.
+MOST_SHARDS = 16_384
 SEED = 17
 
 
@@ -55,28 +62,64 @@ def source_targets(sources: DataFrame, weights=WEIGHTS, share: float = SHARE,
             .select("key", "source", "source_size", "target"))
 
 
-def taken_blocks(blocks: DataFrame, targets: DataFrame) -> DataFrame:
+def taken_blocks(blocks: DataFrame, targets: DataFrame, most_repeats: int = MOST_REPEATS) -> DataFrame:
     """``(key, block, repeats)``: how often the mix takes each block of
     ``blocks(key, block, words)``.
 
-    Whole passes over a source come first. The rest of its target is filled with blocks in
-    hashed order, then with later blocks that fit into what is still missing.
+    Whole passes over a source come first. What its target still misses is filled with blocks
+    in hashed order, but for a few at the end and the largest ones: of these the choice is
+    taken that comes nearest to the target.
     """
+    source = Window.partitionBy("key")
+    in_order = source.orderBy(F.xxhash64(F.lit(SEED), "key", "block"), "block").rowsBetween(Window.unboundedPreceding, 0)
+    words, missing = F.col("words"), F.col("missing")
+    large, small = words * LARGE > F.col("source_size"), (words > 0) & (words * LARGE <= F.col("source_size"))
+    # A draw that falls below the missing share: the usual fate of a block.
+    drawn = (F.pmod(F.xxhash64(F.lit(SEED + 3), "key", "block"), F.lit(1 << 20)) / (1 << 20)) < F.try_divide(missing, F.col("source_size"))
+    left = missing - F.sum(F.when(large & drawn, words).otherwise(0)).over(source)
     rows = (blocks.join(targets.select("key", "source_size", "target"), "key")
-            .withColumn("repeats", F.when(F.col("source_size") > 0,
-                                          F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
+            .withColumn("repeats", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
             .withColumn("missing", F.col("target") - F.col("repeats") * F.col("source_size"))
-            .withColumn("extra", F.lit(0)))
-    order = Window.partitionBy("key").orderBy("extra", F.xxhash64(F.lit(SEED), "key", "block"), "block")
-    source = Window.partitionBy("key")
-    for _ in range(FILL_PASSES):
-        fits = (F.col("extra") == 0) & (F.col("missing") > 0) & (F.col("words") <= F.col("missing"))
-        running = F.sum(F.when(fits, F.col("words")).otherwise(0)).over(
-            order.rowsBetween(Window.unboundedPreceding, 0))
-        rows = (rows.withColumn("now", (fits & (running <= F.col("missing"))).cast("int"))
-                .withColumn("missing", F.col("missing") - F.sum(F.col("now") * F.col("words")).over(source))
-                .withColumn("extra", F.col("extra") + F.col("now")))
-    return rows.select("key", "block", (F.col("repeats") + F.col("extra")).cast("int").alias("repeats"))
+            .withColumn("place", F.sum(small.cast("int")).over(in_order))
+            .withColumn("left", left)
+            .withColumn("cut", F.sum(F.when(small, words).otherwise(0)).over(in_order) <= F.col("left"))
+            .withColumn("cut", F.count_if(small & F.col("cut")).over(source) - F.col("place"))
+            .withColumn("open", (missing > 0) & (large | (small & F.col("cut").between(-LAST, LAST - 1))))
+            .withColumn("extra", F.when(F.col("open") | (missing <= 0), 0).when(small, (F.col("cut") >= LAST).cast("int"))
+                        .otherwise(F.coalesce(drawn, F.lit(False)).cast("int")))
+            .withColumn("missing", missing - F.sum(F.col("extra") * words).over(source)))
+    chosen = (rows.where("open").groupBy("key", "missing", "repeats")
+              .agg(F.array_sort(F.collect_list(F.struct((-words).alias("less"), "block"))).alias("open"))
+              .select("key", "open", _nearest_choice(F.transform("open", lambda b: -b["less"]), F.round("missing").cast("long"),
+                                                     most_repeats - F.col("repeats").cast("int")).alias("choice"))
+              .select("key", F.posexplode("open").alias("nth", "of"), "choice")
+              .select("key", "of.block", F.expr("int(shiftright(choice, 2 * nth) & 3)").alias("times")))
+    return (rows.select("key", "block", "repeats", "extra").join(chosen, ["key", "block"], "left")
+            .select("key", "block", (F.col("repeats") + F.col("extra") + F.coalesce("times", F.lit(0))).cast("int").alias("repeats")))
+
+
+def _nearest_choice(sizes: Column, wanted: Column, most: Column) -> Column:
+    """How often to take each of at most 31 sizes so that their sum comes nearest to
+    ``wanted``; two bits for each size, the first one lowest.
+
+    Sums are built up size by size. Of those that agree but for a thousandth of ``wanted``
+    one is kept, so there are never more than two thousand.
+    """
+    grid = F.greatest(F.lit(1), F.ceil(wanted / 1000)).cast("long")
+    start = F.array(F.struct(F.lit(0).cast("long").alias("sum"), F.lit(0).cast("long").alias("choice")))
+
+    def grown(sums: Column, size: Column) -> Column:
+        more = F.flatten(F.transform(F.sequence(F.lit(0), most), lambda times: F.transform(sums, lambda s: F.struct(
+            (s["sum"] + times * size["words"]).alias("sum"), (s["choice"] + times * size["unit"]).alias("choice")))))
+        in_order = F.array(F.array_sort(F.filter(more, lambda s: s["sum"] <= 2 * wanted)))
+        bucket = lambda s: F.floor(s["sum"] / grid)
+        return F.transform(in_order, lambda all_sums: F.filter(
+            all_sums, lambda s, i: (i == 0) | (bucket(s) > bucket(F.get(all_sums, i - 1)))))[0]
+
+    each = F.transform(sizes, lambda words, i: F.struct(words.alias("words"), F.call_function(
+        "shiftleft", F.lit(1).cast("long"), 2 * i).alias("unit")))
+    sums = F.aggregate(each, start, grown)
+    return F.array_min(F.transform(sums, lambda s: F.struct(F.abs(s["sum"] - wanted).alias("off"), s["choice"].alias("choice"))))["choice"]
 
 
 def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:
@@ -94,7 +137,7 @@ def _shards_of_blocks(taken: DataFrame, shards: int) -> DataFrame:
     drawn = copies.withColumn("nth", F.row_number().over(
         Window.partitionBy("key").orderBy(F.xxhash64(F.lit(SEED + 1), "key", "block", "copy"), "block", "copy")))
     sources = drawn.groupBy("key").count().orderBy("key").collect()
-    # Only the counts of blocks, at most BLOCKS times the repeats a source, are planned here.
+    # Only one count a source is planned here.
     plan = []
     if sources:
         dealt = split_quotas(np.array([s["count"] for s in sources]), shards, np.random.default_rng(SEED))
@@ -110,24 +153,32 @@ def _shards_of_blocks(taken: DataFrame, shards: int) -> DataFrame:
 
 def _marked(docs: DataFrame) -> DataFrame:
     """The documents with the key of their source, so that null is a source too, their
-    block in it and their size in words."""
+    smallest possible block in it and their size in words."""
     return docs.select(F.struct(*docs.columns).alias("doc"), "source",
                        F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"),
-                       F.pmod(F.xxhash64(F.lit(SEED), "doc_id", F.length("text")), F.lit(BLOCKS)).alias("block"),
+                       F.pmod(F.xxhash64(F.lit(SEED), "doc_id", F.length("text")), F.lit(MOST_BLOCKS)).alias("part"),
                        word_count().alias("size"))
 
 
-def draw(sizes: DataFrame, shards: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """The plan of a mix of ``sizes(key, source, block, size)``: targets ``(key, source,
-    source_size, target)`` and, for each block that is taken, ``(key, block, shards)``."""
-    blocks = materialize(sizes.groupBy("key", "source", "block").agg(F.sum("size").alias("words")))
-    targets = materialize(source_targets(blocks.groupBy("key", "source")
-                                         .agg(F.sum("words").alias("source_size"))))
+def in_blocks(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """``rows(key, part, ...)`` with their ``block``: as many parts as the source is large."""
+    return rows.join(targets.select("key", "blocks"), "key").withColumn("block", F.col("part") % F.col("blocks")).drop("part", "blocks")
+
+
+def draw(sizes: DataFrame, shards: int | None = None) -> tuple[DataFrame, DataFrame, int]:
+    """The plan of a mix of ``sizes(key, source, part, size)``: targets ``(key, source,
+    source_size, target, blocks)``, for each block that is taken ``(key, block, shards)``, and
+    the number of shards."""
+    parts = materialize(sizes.groupBy("key", "source", "part").agg(F.sum("size").alias("words")))
+    doublings = F.ceil(F.log2(F.greatest(F.lit(1.0), F.col("source_size") / (BLOCKS * WORDS_PER_BLOCK))))
+    targets = materialize(source_targets(parts.groupBy("key", "source").agg(F.sum("words").alias("source_size")))
+                          .withColumn("blocks", F.least(F.lit(MOST_BLOCKS), F.pow(F.lit(2.0), doublings) * BLOCKS).cast("long")))
     if shards is None:
         words = targets.agg(F.sum("target")).first()[0] or 0
-        shards = 1 + int(words // WORDS_PER_SHARD)
-    taken = materialize(taken_blocks(blocks.select("key", "block", "words"), targets))
-    return targets, _shards_of_blocks(taken, shards)
+        shards = min(MOST_SHARDS, 1 + int(words // WORDS_PER_SHARD))
+    blocks = in_blocks(parts.select("key", "part", "words"), targets).groupBy("key", "block").agg(F.sum("words").alias("words"))
+    taken = materialize(taken_blocks(blocks, targets))
+    return targets, _shards_of_blocks(taken, shards), shards
 
 
 def mix(docs: DataFrame, shards: int | None = None) -> DataFrame:
@@ -138,20 +189,20 @@ def mix(docs: DataFrame, shards: int | None = None) -> DataFrame:
     block; a null source is a source of its own; reruns give the same mix.
     """
     rows = _marked(docs)
-    _, places = draw(rows, shards)
-    return (rows.join(places, ["key", "block"])
+    targets, places, shards = draw(rows, shards)
+    return (in_blocks(rows, targets).join(places, ["key", "block"])
             .select("doc", F.posexplode("shards").alias("copy", "shard"))
             .withColumn("order", F.xxhash64(F.lit(SEED + 2), "doc.doc_id", "copy"))
-            .repartition("shard").sortWithinPartitions("shard", "order")
+            .repartition(shards, "shard").sortWithinPartitions("shard", "order")
             .select("doc.*"))
 
 
 def mixed_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """How many words the mix takes of every document, beside its source's size and target."""
     docs = Tables(spark, root).read("documents").select("doc_id", "source", "text")
-    sizes = materialize(_marked(docs).select("doc.doc_id", "source", "key", "block", "size"))
-    targets, places = draw(sizes)
+    sizes = materialize(_marked(docs).select("doc.doc_id", "source", "key", "part", "size"))
+    targets, places, _ = draw(sizes)
     times = F.coalesce(F.size("shards"), F.lit(0))
-    return (sizes.join(targets.drop("source"), "key").join(places, ["key", "block"], "left")
+    return (in_blocks(sizes, targets).join(targets.drop("source", "blocks"), "key").join(places, ["key", "block"], "left")
             .select("doc_id", "size", "source_size", "target", (F.col("size") * times).alias("taken"),
                     "source", "shards"))
