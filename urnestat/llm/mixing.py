@@ -66,36 +66,42 @@ def taken_blocks(blocks: DataFrame, targets: DataFrame, most_repeats: int = MOST
     """``(key, block, repeats)``: how often the mix takes each block of
     ``blocks(key, block, words)``.
 
-    Whole passes over a source come first. What its target still misses is filled with blocks
-    in hashed order, but for a few at the end and the largest ones: of these the choice is
-    taken that comes nearest to the target.
+    Whole passes over a source come first, and then blocks in hashed order, until the target
+    is met. A few blocks at the end of that and the largest ones of the source are left open:
+    of these the choice is taken that comes nearest to the target.
     """
     source = Window.partitionBy("key")
     in_order = source.orderBy(F.xxhash64(F.lit(SEED), "key", "block"), "block").rowsBetween(Window.unboundedPreceding, 0)
-    words, missing = F.col("words"), F.col("missing")
-    large, small = words * LARGE > F.col("source_size"), (words > 0) & (words * LARGE <= F.col("source_size"))
-    # A draw that falls below the missing share: the usual fate of a block.
-    drawn = (F.pmod(F.xxhash64(F.lit(SEED + 3), "key", "block"), F.lit(1 << 20)) / (1 << 20)) < F.try_divide(missing, F.col("source_size"))
-    left = missing - F.sum(F.when(large & drawn, words).otherwise(0)).over(source)
+    words, passes, rest, n = F.col("words"), F.col("passes"), F.col("rest"), F.col("n")
+    small = (words > 0) & (words * LARGE <= F.col("source_size"))
+    of_small = lambda value: F.when(small, value).otherwise(0)
+    # A draw below the share of one more pass that the target allows: the usual fate of a block.
+    drawn = (F.pmod(F.xxhash64(F.lit(SEED + 3), "key", "block"), F.lit(1 << 20)) / (1 << 20)) < F.try_divide(rest, F.col("source_size"))
     rows = (blocks.join(targets.select("key", "source_size", "target"), "key")
-            .withColumn("repeats", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
-            .withColumn("missing", F.col("target") - F.col("repeats") * F.col("source_size"))
-            .withColumn("place", F.sum(small.cast("int")).over(in_order))
-            .withColumn("left", left)
-            .withColumn("cut", F.sum(F.when(small, words).otherwise(0)).over(in_order) <= F.col("left"))
-            .withColumn("cut", F.count_if(small & F.col("cut")).over(source) - F.col("place"))
-            .withColumn("open", (missing > 0) & (large | (small & F.col("cut").between(-LAST, LAST - 1))))
-            .withColumn("extra", F.when(F.col("open") | (missing <= 0), 0).when(small, (F.col("cut") >= LAST).cast("int"))
-                        .otherwise(F.coalesce(drawn, F.lit(False)).cast("int")))
-            .withColumn("missing", missing - F.sum(F.col("extra") * words).over(source)))
-    chosen = (rows.where("open").groupBy("key", "missing", "repeats")
+            .withColumn("passes", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
+            .withColumn("rest", F.col("target") - passes * F.col("source_size"))
+            .withColumn("usual", passes + F.coalesce(drawn, F.lit(False)).cast("int"))
+            # Large blocks count as taken, for now, as long as they fit; small ones get what is left.
+            .withColumn("large", F.sum(F.when(small, 0).otherwise(words * F.col("usual"))).over(in_order))
+            .withColumn("rest", F.col("target") - F.coalesce(F.max(F.when(F.col("large") <= F.col("target"), F.col("large"))).over(source), F.lit(0)))
+            .withColumn("n", F.sum(of_small(words)).over(source))
+            .withColumn("passes", F.when(n > 0, F.least(F.lit(most_repeats), F.floor(rest / n))).otherwise(0))
+            .withColumn("fits", small & (passes < most_repeats) & (F.sum(of_small(words)).over(in_order) <= rest - passes * n))
+            # Near either end of the order the choice reaches further to the other side.
+            .withColumn("cut", F.greatest(F.lit(LAST), F.least(F.count_if("fits").over(source), F.count_if(small).over(source) - LAST)))
+            .withColumn("before", F.col("cut") - F.sum(of_small(1)).over(in_order))
+            .withColumn("open", (words > 0) & (~small | F.col("before").between(-LAST, LAST - 1)))
+            .withColumn("repeats", F.when(F.col("open"), 0).when(small, F.least(F.lit(most_repeats), passes + (F.col("before") > 0).cast("int")))
+                        .otherwise(F.col("usual")))
+            .withColumn("missing", F.col("target") - F.sum(F.col("repeats") * words).over(source)))
+    chosen = (rows.where("open").groupBy("key", "missing")
               .agg(F.array_sort(F.collect_list(F.struct((-words).alias("less"), "block"))).alias("open"))
               .select("key", "open", _nearest_choice(F.transform("open", lambda b: -b["less"]), F.round("missing").cast("long"),
-                                                     most_repeats - F.col("repeats").cast("int")).alias("choice"))
+                                                     F.lit(most_repeats)).alias("choice"))
               .select("key", F.posexplode("open").alias("nth", "of"), "choice")
               .select("key", "of.block", F.expr("int(shiftright(choice, 2 * nth) & 3)").alias("times")))
-    return (rows.select("key", "block", "repeats", "extra").join(chosen, ["key", "block"], "left")
-            .select("key", "block", (F.col("repeats") + F.col("extra") + F.coalesce("times", F.lit(0))).cast("int").alias("repeats")))
+    return (rows.select("key", "block", "repeats").join(chosen, ["key", "block"], "left")
+            .select("key", "block", F.coalesce("times", "repeats").cast("int").alias("repeats")))
 
 
 def _nearest_choice(sizes: Column, wanted: Column, most: Column) -> Column:
