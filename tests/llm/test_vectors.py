@@ -40,6 +40,18 @@ def test_neighbours(spark):
     assert hits >= 0.9 * 750
 
 
+def test_a_small_table_is_returned_whole(spark):
+    """Fewer candidates than asked for: every query gets them all."""
+    rng = np.random.default_rng(7)
+    rows = [(i, (d + rng.standard_normal(d)).tolist(), "x") for d in range(1, 60) for i in range(20 * 1000 * d, 20 * 1000 * d + 20 * (7 + d % 13), 20)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    others = {}
+    for _, v, _ in rows:
+        others[len(v)] = others.get(len(v), -1) + 1
+    found = {r["query_id"]: r["count"] for r in neighbours.nearest(table, table).groupBy("query_id").count().collect()}
+    assert found == {i: others[len(v)] for i, v, _ in rows}
+
+
 def test_embedding_groups(spark, monkeypatch):
     rows, data = table(spark)
     data /= np.linalg.norm(data, axis=1, keepdims=True)

@@ -73,6 +73,13 @@ class Forest:
             needed.extend(met[deepest, q])
         return int(np.quantile(needed, RECALL, method="higher"))
 
+    def _met(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The different rows in one range of each tree."""
+        found = np.zeros(len(self.rows), bool)
+        for tree, low, high in zip(self.order, first, last):
+            found[tree[low:high]] = True
+        return np.flatnonzero(found)
+
     def search(self, queries: np.ndarray, k: int):
         """Yields each query's candidates: row numbers of at least the ``k`` best met."""
         first, last = self.ranges(queries)
@@ -80,10 +87,11 @@ class Forest:
         goal = max(self.enough(queries, first, last, k), k)
         levels = BITS - (met[::-1] >= min(goal, met[0].min())).argmax(axis=0)
         for q, level in enumerate(levels):
-            found = np.zeros(len(self.rows), bool)
-            for t in range(TREES):
-                found[self.order[t, first[level, t, q]:last[level, t, q]]] = True
-            found = np.flatnonzero(found)
+            found = self._met(first[level, :, q], last[level, :, q])
+            # One row may have been met in many trees.
+            while len(found) < min(k, len(self.rows)):
+                level -= 1
+                found = self._met(first[level, :, q], last[level, :, q])
             if len(found) > 4 * k:
                 near = self.rows[found] @ queries[q].astype(np.float32)
                 least = np.partition(near, -k - 1)[-k - 1]

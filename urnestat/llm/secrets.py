@@ -54,7 +54,7 @@ CANDIDATE = (f"(?<![A-Za-z0-9])(?:({ASSIGNMENT}){ASSIGNED_VALUE}|{ISSUED_KEYS}[{
              f"|(?<![{KEY_CHARS}])(?=[A-Za-z+/_-]*+[0-9])[{KEY_CHARS}]{{16,}}={{0,2}})")
 
 # Values that name, compute or describe something: placeholders, addresses, paths and sentences,
-PLAIN = (r"^(?:\$[({]|\$[A-Z_]+$|\{\{|<.*>$|%[sd({]|[*.xX]+$|[a-z]+://[^@]*$|(?:~|\.{1,2})?/(?:[a-z._-]+/)+|\D*\s\D*$)")
+PLAIN = (r"^(?:\$[({]|\$[A-Z_]+$|\{\{|<.*>$|%[sd({]|[*.xX]+$|[a-z]+://[^@]*$|(?:~|\.{1,2})?/(?:[a-z._-]+/)+|(?=\D*+$)\S*+\s)")
 # and without quotes also calls and dotted names;
 PLAIN_CODE = r"^(?:[A-Za-z_][A-Za-z0-9_.]*[(\[]|[A-Za-z_]{1,30}(?:\.[A-Za-z_]{1,30})+$)"
 # after a colon also single words, and numbers unless a password is set.
