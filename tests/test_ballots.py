@@ -51,6 +51,12 @@ def test_station_rollup_recomputes_rates(spark):
     assert (a2.inscrits, a2.voix) == (10, 10)
 
 
+def test_stations_without_votes_count_as_zero(spark):
+    sheets = frame(spark, "ballot_sheets", [line(2022, "1", [cand("A", None), cand("B", 3)], station="1", circ="1", blancs=None)])
+    found = {r["nom"]: (r["voix"], r["pct_voix_exp"], r["blancs"]) for r in ballots.clean_station_ballots(sheets).collect()}
+    assert found == {"A": (0, 0.0, 0), "B": (3, 3.0, 0)}
+
+
 def test_features_example_and_split_commune(spark):
     parties, blocs = lookup(spark)
     sheets = frame(spark, "ballot_sheets", [

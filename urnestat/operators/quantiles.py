@@ -54,3 +54,23 @@ def with_quantiles(groups: DataFrame, counts: DataFrame, shares: Sequence[float]
     """``groups(group, ...)`` with the ``quantiles`` of each; null where it has no values."""
     found = quantiles(counts, shares).withColumnRenamed("group", "of_group")
     return groups.join(found, F.col("group").eqNullSafe(F.col("of_group")), "left").drop("of_group")
+
+
+def distribution_distance(rows: DataFrame, key: str, value: str, side: str) -> DataFrame:
+    """``(key, distance)``: the largest difference, over all numbers x, between the share of
+    values up to x where the boolean ``side`` is true and where it is false. Nulls are left
+    out; the distance is null when either side has no values."""
+    sides = {"a": F.count_if(F.col(side)), "b": F.count_if(~F.col(side))}
+    counts = (rows.where(F.col(value).isNotNull()).groupBy(F.col(key).alias("key"), F.col(value).alias("value"))
+              .agg(*[n.alias(s) for s, n in sides.items()]))
+    counts = materialize(counts.repartitionByRange("key", "value").withColumn("part", F.spark_partition_id()))
+    earlier = Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (counts.groupBy("key", "part").agg(*[F.sum(s).alias(s) for s in sides])
+             .select(F.col("key").alias("of_key"), F.col("part").alias("of_part"),
+                     *[F.coalesce(F.sum(s).over(earlier), F.lit(0)).alias(f"{s}_before") for s in sides],
+                     *[F.sum(s).over(Window.partitionBy("key")).alias(f"{s}_all") for s in sides]))
+    running = Window.partitionBy("key", "part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    share = lambda s: F.try_divide(F.col(f"{s}_before") + F.sum(s).over(running), F.col(f"{s}_all"))
+    here = F.col("key").eqNullSafe(F.col("of_key")) & (F.col("part") == F.col("of_part"))
+    return (counts.join(parts, here).select("key", F.abs(share("a") - share("b")).alias("distance"))
+            .groupBy(F.col("key").alias(key)).agg(F.max("distance").alias("distance")))

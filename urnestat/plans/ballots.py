@@ -287,7 +287,7 @@ def clean_station_ballots(sheets: DataFrame, department: str = "59", year: int =
     """Polling-station sheets -> constituency x commune x candidate, with every rate
     recomputed from the summed counts.
 
-    Line counts are summed once per line even if a candidate appears in two of its
+    Nulls add nothing, so a group without any votes has 0. Line counts are summed once per line even if a candidate appears in two of its
     blocks: votes are first summed per (group, line), then per group. Both aggregates
     are partial before their shuffle, which keeps a very large commune from landing
     whole on one task.
@@ -303,7 +303,7 @@ def clean_station_ballots(sheets: DataFrame, department: str = "59", year: int =
                      F.sum("voix").alias("voix")))
     g = (per_line.groupBy(*STATION_KEYS)
          .agg(F.first("code_geo").alias("code_geo"),
-              *[F.sum(c).alias(c) for c in STATION_SUMS], F.sum("voix").alias("voix")))
+              *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in [*STATION_SUMS, "voix"]]))
     return g.select(
         "code_departement", "libelle_departement", "code_circonscription",
         "libelle_circonscription", "code_commune", "libelle_commune", "code_geo",

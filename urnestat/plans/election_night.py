@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from urnestat.functions.numbers import rate
 from urnestat.plans.ballots import lines
+from urnestat.session import materialize
 from urnestat.sources.tables import Tables
-from urnestat.streaming.feed import STATION, station_state
+from urnestat.streaming.feed import STATION, station_state, with_station
 
 COUNTS = ["inscrits", "votants", "exprimes"]
 
@@ -46,6 +48,44 @@ def reconcile_stations(messages: DataFrame, sheets: DataFrame, year: int = 2022)
     return stations.select(*STATION, status.alias("status"), *[F.when(both, F.col(c)).alias(c) for c in found])
 
 
+def election_night_timeline(messages: DataFrame) -> DataFrame:
+    """Every candidate's national votes, share and rank at the end of each quarter hour with
+    messages, as they stood then.
+
+    A station changes the standing only when a message replaces its current one; these
+    changes are summed per quarter hour and then over time, so nothing is counted again for
+    every quarter hour.
+    """
+    ends = with_station(messages).withColumn("window_end", F.window("reported_at", "15 minutes")["end"])
+    fields = ["revision", "reported_at", "report_id", "exprimes", "voix"]
+    best = ends.groupBy(*STATION, "window_end").agg(F.max(F.struct(*fields)).alias("now"))
+    so_far = Window.partitionBy(*STATION).orderBy("window_end")
+    best = (best.withColumn("now", F.max("now").over(so_far)).withColumn("last", F.lag("now").over(so_far))
+            .where("last is null or now <> last"))
+    # The valid votes go before the candidates' as number 0, which also counts the stations.
+    changes = (best.select("window_end", F.inline(F.array(F.struct(F.lit(1).alias("sign"), F.col("now").alias("of")),
+                                                          F.struct(F.lit(-1).alias("sign"), F.col("last").alias("of")))))
+               .where("of is not null")
+               .select("window_end", "sign", F.posexplode(F.concat(F.array("of.exprimes"), F.coalesce("of.voix", F.array().cast("array<bigint>"))))
+                       .alias("numero_panneau", "n"))
+               .groupBy("window_end", "numero_panneau").agg(F.sum(F.col("sign") * F.coalesce("n", F.lit(0))).alias("voix"), F.sum("sign").alias("lists")))
+    changes = materialize(changes)
+    numbers = F.sequence(F.lit(0), changes.agg(F.coalesce(F.max("numero_panneau"), F.lit(0))).scalar())
+    over_time = Window.partitionBy("numero_panneau").orderBy("window_end")
+    at_end = Window.partitionBy("window_end")
+    standing = (ends.select("window_end").distinct().select("window_end", F.explode(numbers).alias("numero_panneau"))
+                .join(changes, ["window_end", "numero_panneau"], "left")
+                .select("window_end", "numero_panneau", *[F.coalesce(F.sum(c).over(over_time), F.lit(0)).alias(c) for c in ("voix", "lists")]))
+    valid, stations = (F.max(F.when(F.col("numero_panneau") == 0, F.col(c))).over(at_end) for c in ("voix", "lists"))
+    standing = standing.withColumns({"valid": valid, "n_stations": stations}).where("numero_panneau > 0 and lists > 0")
+    return standing.select("window_end", "numero_panneau", "voix", rate(F.col("voix"), F.col("valid")).alias("pct_voix_exp"),
+                           F.row_number().over(at_end.orderBy(F.desc("voix"), "numero_panneau")).alias("rank"), "n_stations")
+
+
+def election_night_timeline_job(spark: SparkSession, root: str) -> DataFrame:
+    return election_night_timeline(Tables(spark, root).station_feed())
+
+
 def election_night_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     tables = Tables(spark, root)
     return reconcile_stations(tables.station_feed(), tables.ballot_sheets())

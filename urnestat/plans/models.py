@@ -311,9 +311,13 @@ def stratified_folds_job(spark: SparkSession, root: str) -> DataFrame:
     return stratified_folds(p.train, LABEL, N_FOLDS, SEED).select("code_geo", LABEL, "fold")
 
 
-def _commune_names(spark: SparkSession, root: str, year: int = 2022) -> DataFrame:
-    return (lines(Tables(spark, root).ballot_sheets(), years=[year]).groupBy("code_geo")
-            .agg(F.min("libelle_commune").alias("libelle_commune")))
+def commune_names(sheets: DataFrame, year: int = 2022) -> DataFrame:
+    """One name for each commune of an election."""
+    return lines(sheets, years=[year]).groupBy("code_geo").agg(F.min("libelle_commune").alias("libelle_commune"))
+
+
+def _commune_names(spark: SparkSession, root: str) -> DataFrame:
+    return commune_names(Tables(spark, root).ballot_sheets())
 
 
 def shared_store(spark: SparkSession) -> ModelStore:

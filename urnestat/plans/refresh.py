@@ -18,14 +18,17 @@ Layout under ``out``::
     final/socio                      indicator sets
     final/dataset/{train,test,all}   modelling tables
     final/quick_merge_2017           features with census and unemployment, gaps filled by means
-    final/models/...                 leaderboard, importances, error analysis, whole comparison
+    final/models/...                 leaderboard, score intervals, importances, error analysis,
+                                     every error, whole comparison, forecast of the next election
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from urnestat.plans import ballots, census, crime, dataset, features, labour, streams
+from urnestat.ml.prep import LABEL
+from urnestat.plans import ballots, census, crime, dataset, features, labour, models, streams
 from urnestat.plans.models import ModelSuite
 from urnestat.session import fresh_dir
 from urnestat.sources.files import write_by_period, write_table
@@ -89,10 +92,16 @@ def refresh(spark: SparkSession, root: str, out: str, with_models: bool = True,
     written += [(f"dataset_{k}", v) for k, v in paths.items()]
 
     if with_models:
-        suite = ModelSuite(spark.read.parquet(paths["all"]))
+        table, names, store = spark.read.parquet(paths["all"]), models.commune_names(sheets), models.shared_store(spark)
+        suite = ModelSuite(table, store=store)
         save("leaderboard", suite.leaderboard(), f"{out}/final/models/leaderboard")
         save("importances", suite.importances(), f"{out}/final/models/importances")
         save("error_analysis", suite.error_analysis(), f"{out}/final/models/error_analysis")
+        save("score_intervals", suite.score_intervals(), f"{out}/final/models/score_intervals")
+        save("misclassified", models.misclassified_communes(suite, names), f"{out}/final/models/misclassified")
+        save("comparison", models.model_comparison(table, names, store=store), f"{out}/final/models/comparison")
+        winners = feats.where("annee = 2022").select("code_geo", F.col(LABEL).alias("next_winner"))
+        save("forecast", models.next_election_forecast(suite.prep, winners), f"{out}/final/models/forecast")
 
     if csv_copies:
         for name, path in written:

@@ -26,9 +26,9 @@ WITH lines AS (
     SELECT code_departement, libelle_departement, code_circonscription, libelle_circonscription,
            code_commune, libelle_commune, any_value(code_geo) AS code_geo, nom, prenom, sexe,
            numero_panneau::INT AS numero_panneau,
-           sum(inscrits)::BIGINT AS inscrits, sum(abstentions)::BIGINT AS abstentions,
-           sum(votants)::BIGINT AS votants, sum(blancs)::BIGINT AS blancs, sum(nuls)::BIGINT AS nuls,
-           sum(exprimes)::BIGINT AS exprimes, sum(voix)::BIGINT AS voix
+           coalesce(sum(inscrits), 0)::BIGINT AS inscrits, coalesce(sum(abstentions), 0)::BIGINT AS abstentions,
+           coalesce(sum(votants), 0)::BIGINT AS votants, coalesce(sum(blancs), 0)::BIGINT AS blancs, coalesce(sum(nuls), 0)::BIGINT AS nuls,
+           coalesce(sum(exprimes), 0)::BIGINT AS exprimes, coalesce(sum(voix), 0)::BIGINT AS voix
     FROM per_line
     GROUP BY code_departement, libelle_departement, code_circonscription, libelle_circonscription,
              code_commune, libelle_commune, nom, prenom, sexe, numero_panneau
