@@ -163,3 +163,19 @@ def test_logistic_fit_is_the_optimum(spark):
     error = score / score.sum(axis=1, keepdims=True) - np.eye(3)[y]
     # Slopes of the summed loss with a penalty of half the squared weights.
     assert np.abs(error.T @ x + w).max() < 1e-2 and np.abs(error.sum(axis=0)).max() < 1e-2
+
+
+def test_the_query_stays_small_with_many_cells(spark, monkeypatch):
+    """Training data of any size must not end up as values in the query."""
+    rng = np.random.default_rng(7)
+    rows = [(f"{i:04d}", "AB"[i % 2], *map(float, v)) for i, v in enumerate(rng.normal(size=(400, 3)))]
+    table = spark.createDataFrame(rows, "code_geo string, y string, a double, b double, c double")
+    values, literal = [], F.lit
+    monkeypatch.setattr(F, "lit", lambda value: values.append(value) or literal(value))
+    used = []
+    for n_pivots in (8, 200):
+        values.clear()
+        found = {r.code_geo: r.predicted for r in knn_predict(table, table.drop("y"), ["a", "b", "c"], "y", k=1, n_pivots=n_pivots).collect()}
+        assert found == {r[0]: r[1] for r in rows}
+        used.append(len(values))
+    assert used[0] == used[1]
