@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from urnestat.ml import metrics
+from urnestat.ml import knn, metrics
 from urnestat.ml.cell_tree import CellTree
 from urnestat.ml.folds import stratified_folds
 from urnestat.ml.knn import approx_knn_predict, knn_predict
@@ -179,3 +179,13 @@ def test_the_query_stays_small_with_many_cells(spark, monkeypatch):
         assert found == {r[0]: r[1] for r in rows}
         used.append(len(values))
     assert used[0] == used[1]
+
+
+def test_approximate_search_takes_only_the_nearest_rows_of_a_cell(spark, monkeypatch):
+    pairs = []
+    vote = knn._vote
+    monkeypatch.setattr(knn, "_vote", lambda test, found, k: pairs.append(found) or vote(test, found, k))
+    rows = spark.range(250).selectExpr("cast(id as string) code_geo", "cast(id as double) x", "if(id < 125, 'a', 'b') label")
+    got = approx_knn_predict(rows, rows.where("x in (3, 240)"), ["x"], "label")
+    assert {r["x"]: r["predicted"] for r in got.collect()} == {3.0: "a", 240.0: "b"}
+    assert pairs[0].count() == 2 * knn.K

@@ -64,7 +64,8 @@ class CellTree:
     def nearest_cells(self, points: DataFrame, key: str, vector: str, width: int = WIDTH) -> DataFrame:
         """``points(key, vector)`` once for each of the small cells to search, at most ``width``."""
         start = F.array(F.struct(F.lit(0.0).alias("d"), F.lit(0).cast("long").alias("cell")))
-        beams = points.select(key, vector, start.alias("near"))
+        # Dealt out once: the levels' joins and groups by key keep the points where they are.
+        beams = points.select(key, vector, start.alias("near")).repartition(key)
         for split in self.levels:
             met = beams.select(key, vector, F.inline("near")).join(split, "cell", "left")
             # A cell that isn't split stays as it is.
