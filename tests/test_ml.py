@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from urnestat.ml import knn, metrics
+from urnestat.ml import knn, metrics, models
 from urnestat.ml.cell_tree import CellTree
 from urnestat.ml.folds import stratified_folds
 from urnestat.ml.knn import approx_knn_predict, knn_predict
@@ -181,6 +181,16 @@ def test_the_query_stays_small_with_many_cells(spark, monkeypatch):
     assert used[0] == used[1]
 
 
+def test_a_fit_reads_few_rows_in_one_part_without_their_lineage(spark, monkeypatch):
+    seen = []
+    fit_logistic = models.LogisticRegression.fit
+    monkeypatch.setattr(models.LogisticRegression, "fit", lambda self, rows: seen.append(rows) or fit_logistic(self, rows))
+    rows = spark.range(40).selectExpr("cast(id as string) code_geo", "cast(id % 7 as double) x", "if(id % 7 > 3, 'a', 'b') label")
+    models.fit("logistic", rows.repartition(8, "code_geo").orderBy("x"), ["x"], "label", "code_geo")
+    assert seen[0].rdd.getNumPartitions() == 1
+    assert "Sort" not in seen[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_approximate_search_takes_only_the_nearest_rows_of_a_cell(spark, monkeypatch):
     pairs = []
     vote = knn._vote
