@@ -12,29 +12,43 @@ from urnestat.sources.tables import Tables
 from urnestat.streaming.feed import STATION, station_state, with_station
 
 COUNTS = ["inscrits", "votants", "exprimes"]
+# Each task takes the lines of about this many stations, since every one of their panels is in
+# memory while they are summed.
+STATIONS_AT_ONCE = 50_000
 
 
-def _values(stations: DataFrame, sign: int, panels: Column) -> DataFrame:
+def _side(stations: DataFrame, sign: int, panels: Column) -> DataFrame:
+    """The stations of one source, 1 or -1, with their panels' votes."""
+    none = F.array().cast("array<struct<what:string,value:bigint>>")
+    return stations.select(*STATION, *[F.col(c).cast("bigint").alias(c) for c in COUNTS],
+                           F.coalesce(panels, none).alias("panels"), F.lit(sign).alias("side"))
+
+
+def _values(stations: DataFrame) -> DataFrame:
     """One row per count and panel of a station. Values of one side are negative, so that
     the sum over both sides is their difference."""
-    counts = F.array(*[F.struct(F.lit(c).alias("what"), F.col(c).cast("bigint").alias("value")) for c in COUNTS])
-    none = F.array().cast("array<struct<what:string,value:bigint>>")
-    rows = stations.select(*STATION, F.inline(F.concat(counts, F.coalesce(panels, none))))
+    counts = F.array(*[F.struct(F.lit(c).alias("what"), F.col(c).alias("value")) for c in COUNTS])
+    rows = stations.select(*STATION, "side", F.inline(F.concat(counts, "panels")))
     # A station without a number can't be matched: it stays apart, one per side and commune.
-    return (rows.withColumn("apart", F.when(F.col("code_bvote").isNull(), sign)).withColumn("side", F.lit(sign))
-            .withColumn("value", F.coalesce("value", F.lit(0)) * sign))
+    return (rows.withColumn("apart", F.when(F.col("code_bvote").isNull(), F.col("side")))
+            .withColumn("value", F.coalesce("value", F.lit(0)) * F.col("side")))
 
 
 def reconcile_stations(messages: DataFrame, sheets: DataFrame, year: int = 2022) -> DataFrame:
     """Every polling station of either source with a status: ``equal``, ``different``,
     ``only_feed`` or ``only_official``, and the feed's values minus the official ones.
 
-    Both sources are stacked and summed, which takes partial aggregates instead of a join."""
+    Both sources are stacked, dealt out by station and summed, which takes no join. Lines are dealt
+    out before their panels become rows, so that a task's share doesn't grow with the input."""
+    sheets = sheets.where(F.col("annee") == year)
+    parts = -(-(messages.count() + sheets.count()) // STATIONS_AT_ONCE) or 1
+    # Repeated lines agree in all of these columns.
+    sheets = sheets.repartition(parts, "code_departement", "code_commune", "code_bvote", *COUNTS)
     entry = lambda panel, votes: F.struct(panel.cast("string").alias("what"), votes.cast("bigint").alias("value"))
-    feed = _values(station_state(messages), 1, F.transform("voix", lambda v, i: entry(i + 1, v)))
-    official = _values(lines(sheets, years=[year]), -1, F.transform(
+    feed = _side(station_state(messages), 1, F.transform("voix", lambda v, i: entry(i + 1, v)))
+    official = _side(lines(sheets), -1, F.transform(
         F.filter("candidats", lambda c: c["numero_panneau"].isNotNull()), lambda c: entry(c["numero_panneau"], c["voix"])))
-    differences = (feed.unionByName(official).groupBy(*STATION, "apart", "what")
+    differences = (_values(feed.unionByName(official).repartition(parts, *STATION)).groupBy(*STATION, "apart", "what")
                    .agg(F.sum("value").alias("d"), F.max("side").alias("last"), F.min("side").alias("first")))
     of = lambda count: F.sum(F.when(F.col("what") == count, F.col("d")))
     stations = differences.groupBy(*STATION, "apart").agg(
