@@ -3,11 +3,12 @@
 import numpy as np
 from pyspark.ml.linalg import Vectors
 
-from urnestat.ml import models
+from urnestat.ml import models, support
 from urnestat.ml.support import WIDTHS, fit_hinge
 
 
-def test_the_fit_is_the_optimum(spark):
+def test_the_fit_is_the_optimum(spark, monkeypatch):
+    monkeypatch.setattr(support, "BLOCK_ROWS", 20)
     rng = np.random.default_rng(4)
     y, x = np.arange(150) % 3, rng.normal(size=(150, 4))
     x[:, 0] += y
